@@ -45,3 +45,37 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/feedlake-jobs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_KEY = "feedlake.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``feedlake`` package importable by Python workers on every executor.
+
+    Jobs that run Python on executors (HTTP senders, stateful stream
+    operators) need it. When the package is already shipped with the
+    application (``--py-files``), this is a no-op; otherwise it zips the
+    package once per session into the shared folder and adds it with
+    ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = job_dir(spark, "pyfiles")
+    local = target.removeprefix("file:")
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="feedlake-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "feedlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("feedlake", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
