@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from feedlake.operators.clean import clean_geo, clean_pin, clean_user
+from feedlake.functions import compat_count, coordinates, full_name, parse_iso_timestamp
+from feedlake.operators.clean import DEFAULT_FILL, clean_pin
 from feedlake.session import use_utc
-from feedlake.sources.archive import DEFAULT_PREFIX, first_records
+from feedlake.sources.archive import DEFAULT_PREFIX, first_records, first_records_joined
 from feedlake.tables import load
 
 AGE_GROUPS = (
@@ -62,15 +63,31 @@ def first_clean_pins(messages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataF
 
 
 def wide_posts(messages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """One row per post id present in all three entities: the joined clean fields."""
-    pins = clean_pin(first_records(messages, "pin", prefix)).select(
-        "ind", "category", "follower_count", "poster_name"
+    """One row per post id present in all three entities: the joined clean fields.
+
+    Built by one aggregation over the three topics (see
+    ``first_records_joined``): one scan, one parse per message, one shuffle.
+    The fields are cleaned with the same expressions as ``clean_pin``,
+    ``clean_geo`` and ``clean_user``.
+    """
+    firsts = first_records_joined(messages, prefix=prefix)
+    raw = firsts.select(
+        "ind",
+        *[F.col(f"pin.{c}").alias(c) for c in ["category", "follower_count", "poster_name"]],
+        *[F.col(f"geo.{c}").alias(c) for c in ["country", "latitude", "longitude", "timestamp"]],
+        *[F.col(f"user.{c}").alias(c) for c in ["first_name", "last_name", "age", "date_joined"]],
     )
-    geos = clean_geo(first_records(messages, "geo", prefix)).select("ind", "country", "coordinates", "timestamp")
-    users = clean_user(first_records(messages, "user", prefix)).select("ind", "user_name", "age", "date_joined")
-    return pins.join(geos, "ind").join(users, "ind").select(
-        "ind", "category", "follower_count", "poster_name", "country", "coordinates", "timestamp",
-        "user_name", "age", "date_joined",
+    return raw.select(
+        "ind",
+        F.coalesce(F.col("category"), F.lit(DEFAULT_FILL)).alias("category"),
+        compat_count(F.col("follower_count")).alias("follower_count"),
+        F.coalesce(F.col("poster_name"), F.lit(DEFAULT_FILL)).alias("poster_name"),
+        "country",
+        coordinates(F.col("latitude"), F.col("longitude")).alias("coordinates"),
+        parse_iso_timestamp(F.col("timestamp")).alias("timestamp"),
+        full_name(F.col("first_name"), F.col("last_name")).alias("user_name"),
+        "age",
+        parse_iso_timestamp(F.col("date_joined")).alias("date_joined"),
     )
 
 

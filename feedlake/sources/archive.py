@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from feedlake.functions import is_json_object
 from feedlake.schemas import ID_FIELDS, RECORD_SCHEMAS
@@ -82,18 +82,43 @@ def route_archive_entities(messages: DataFrame) -> DataFrame:
     ).select("topic", entity_of(F.col("topic")).alias("entity"), "files")
 
 
+_CORRUPT = "_corrupt_record"
+
+
+def record_parse(entity: str, value: Column | None = None) -> Column:
+    """``from_json`` of a value with the entity's declared schema plus a corrupt-record field."""
+    schema = RECORD_SCHEMAS[entity]
+    with_corrupt = T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType(), True)])
+    col = F.col("value") if value is None else value
+    return F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def record_flag(parsed: Column, value: Column | None = None) -> Column:
+    """Whether the parsed value is one JSON object.
+
+    ``from_json`` flags both malformed text and wrongly typed fields in its
+    corrupt-record field; only those flagged rows are checked again, so a
+    typical value is parsed once.
+    """
+    col = F.col("value") if value is None else value
+    return (
+        F.when(parsed.isNull(), F.lit(False))
+        .when(parsed.getField(_CORRUPT).isNull(), col.rlike(r"\}\s*$"))
+        .otherwise(F.coalesce(is_json_object(col), F.lit(False)))
+    )
+
+
 def parse_records(messages: DataFrame, entity: str) -> DataFrame:
-    """Parse each message value with the entity's declared record schema.
+    """Parse each message value once with the entity's declared record schema.
 
     Adds ``is_record`` (the value is one JSON object) and the record's fields
     as columns. Fields are matched by exact name; a missing field, JSON null
     or a numeric field of the wrong JSON type is NULL. No schema inference.
     """
     schema = RECORD_SCHEMAS[entity]
-    parsed = messages.withColumns({
-        "is_record": is_json_object(F.col("value")),
-        "_rec": F.from_json(F.col("value"), schema),
-    })
+    # Two projections: Spark keeps an expensive expression that is used many
+    # times in its own projection instead of inlining it into each use.
+    parsed = messages.withColumn("_rec", record_parse(entity)).withColumn("is_record", record_flag(F.col("_rec")))
     return parsed.select(
         *[F.col(c) for c in messages.columns],
         "is_record",
@@ -113,12 +138,47 @@ def first_records(messages: DataFrame, entity: str, prefix: str = DEFAULT_PREFIX
     Ids must be integral JSON numbers. The choice is a ``min``/``max`` over
     ``(arrival_ts, file_path, fields...)`` per id, so partial aggregation
     collapses repeats of a hot id on the map side before the shuffle.
+    Values that are not records have no id; they fall into one NULL group
+    that the aggregate leaves empty, so no filter sits between the JSON
+    parse and the aggregation (a pushed-down filter would parse again).
     """
     id_field = ID_FIELDS[entity]
-    records = entity_records(messages, entity, prefix).where(F.col(id_field).isNotNull())
+    parsed = parse_records(read_topic(messages, topic_name(entity, prefix)), entity)
     fields = [f.name for f in RECORD_SCHEMAS[entity].fields if f.name != id_field]
-    picked = F.struct("arrival_ts", "file_path", *fields)
+    picked = F.when(F.col(id_field).isNotNull(), F.struct("arrival_ts", "file_path", F.col(id_field).alias("_id"), *fields))
     agg = F.max(picked) if latest else F.min(picked)
-    return records.groupBy(id_field).agg(agg.alias("_pick")).select(
-        id_field, *[F.col(f"_pick.{c}").alias(c) for c in ["arrival_ts", "file_path", *fields]]
+    # The id is read back from the aggregated struct, so filters that joins infer on
+    # it (id IS NOT NULL) stay above the aggregate instead of re-parsing the JSON.
+    return parsed.groupBy(id_field).agg(agg.alias("_pick")).where(F.col("_pick").isNotNull()).select(
+        F.col("_pick._id").alias(id_field), *[F.col(f"_pick.{c}").alias(c) for c in ["arrival_ts", "file_path", *fields]]
     )
+
+
+def first_records_joined(messages: DataFrame, entities=ENTITIES, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """For ids present in every entity: each entity's earliest record, in one aggregation.
+
+    One scan reads the entities' topics; each message is parsed once with its
+    own entity's schema; one shuffle groups by id, keeping per entity the
+    minimum of ``(arrival_ts, file_path, fields...)``. Requiring all
+    entities to be present is the inner join, without a join. The result has
+    a column ``<entity>`` per entity holding that record's fields as a struct.
+    """
+    topics = {topic_name(e, prefix): e for e in entities}
+    msgs = record_files(messages).where(F.col("topic").isin(*topics))
+    recs = {e: F.when(F.col("topic") == t, record_parse(e)) for t, e in topics.items()}
+    parsed = msgs.select("topic", "file_path", "arrival_ts", "value", *[r.alias(f"_r_{e}") for e, r in recs.items()])
+    ids = []
+    picks = {}
+    for e in entities:
+        rec = F.col(f"_r_{e}")
+        ok = record_flag(rec) & rec.getField(ID_FIELDS[e]).isNotNull()
+        ids.append(F.when(ok, rec.getField(ID_FIELDS[e])))
+        fields = [f.name for f in RECORD_SCHEMAS[e].fields]
+        picks[e] = F.when(ok, F.struct(F.col("arrival_ts"), F.col("file_path"), *[rec.getField(f).alias(f) for f in fields]))
+    keyed = parsed.select(F.coalesce(*ids).alias("_id"), *[p.alias(f"_p_{e}") for e, p in picks.items()])
+    grouped = keyed.groupBy("_id").agg(*[F.min(f"_p_{e}").alias(e) for e in entities])
+    present = None
+    for e in entities:
+        cond = F.col(e).isNotNull()
+        present = cond if present is None else present & cond
+    return grouped.where(present).select(F.col("_id").alias("ind"), *entities)
