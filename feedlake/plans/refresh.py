@@ -32,11 +32,13 @@ def refresh_entity(messages: DataFrame, entity: str, out_root: str, prefix: str
     topic = A.topic_name(entity, prefix)
     parsed = A.parse_records(A.read_topic(messages, topic), entity)
     fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
-    clean = CLEANERS[entity](parsed.where(F.col("is_record")).select(*fields))
+    records = A.rows_where(parsed, "is_record", fields)
+    clean = CLEANERS[entity](records)
     table = f"{out_root}/{ENTITY_TABLES[entity]}"
     quarantine = f"{out_root}/quarantine/entity={entity}"
     clean.write.mode("overwrite").parquet(table)
-    parsed.where(~F.col("is_record")).select("file_path", "topic", "value").write.mode("overwrite").parquet(quarantine)
+    bad = A.rows_where(parsed.withColumn("_bad", ~F.col("is_record")), "_bad", ["file_path", "topic", "value"])
+    bad.write.mode("overwrite").parquet(quarantine)
     spark = messages.sparkSession
     written = spark.read.parquet(table).count()
     quarantined = spark.read.parquet(quarantine).count()

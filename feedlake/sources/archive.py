@@ -126,6 +126,18 @@ def parse_records(messages: DataFrame, entity: str) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, flag: str, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where boolean column ``flag`` is true, projected to ``columns``.
+
+    A plain ``where`` on a flag computed from a JSON parse is pushed below the
+    parse by the optimizer, which then parses every value twice. Emitting
+    each row as a zero- or one-element array and inlining it keeps or drops
+    rows without a filter, so the parse runs once.
+    """
+    kept = F.filter(F.array(F.struct(*[F.col(c) for c in columns])), lambda _: F.col(flag))
+    return df.select(F.inline(kept))
+
+
 def entity_records(messages: DataFrame, entity: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Records of one entity: its topic's ``.json`` files whose value is one JSON object."""
     parsed = parse_records(read_topic(messages, topic_name(entity, prefix)), entity)
