@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from feedlake.functions import base64_text, is_json_object, iso_timestamp, json_string, record_json
+from feedlake.functions import base64_text, decode_base64_text, is_json_object, iso_timestamp, json_string, record_json
 
 STREAM_PREFIX = "streaming-"
 DEFAULT_PARTITIONS = 5
@@ -98,3 +98,50 @@ def partition_for(key: Column, n: int = DEFAULT_PARTITIONS) -> Column:
     """
     h = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
     return F.floor(h * F.lit(n) / F.lit(2 ** 32)).cast("int")
+
+
+# ---------------------------------------------------------------- decoding
+
+ENVELOPES = ("topic", "keyed", "put_record", "put_records")
+
+
+def unwrap(body: Column, envelope: str | None) -> Column:
+    """The record texts inside a message body, as an array (one element except for batches).
+
+    ``envelope`` names the body's shape: ``None`` (the body is the record),
+    ``"topic"`` (``{"records": [{"value": R}]}``), ``"keyed"``
+    (``{"Data": R, ...}``), ``"put_record"`` (``{"Data": base64(R), ...}``) or
+    ``"put_records"`` (``{"Records": [{"Data": base64(R)}, ...]}``).
+    """
+    if envelope is None:
+        return F.array(body)
+    if envelope == "topic":
+        items = F.from_json(body, "struct<records: array<struct<value: variant>>>").getField("records")
+        return F.transform(items, lambda e: F.to_json(e["value"]))
+    if envelope == "keyed":
+        return F.array(F.to_json(F.from_json(body, "struct<Data: variant>").getField("Data")))
+    if envelope == "put_record":
+        return F.array(decode_base64_text(F.from_json(body, "struct<Data: string>").getField("Data")))
+    if envelope == "put_records":
+        items = F.from_json(body, "struct<Records: array<struct<Data: string>>>").getField("Records")
+        return F.transform(items, lambda e: decode_base64_text(e["Data"]))
+    raise ValueError(f"unknown envelope {envelope!r}; expected one of {ENVELOPES}")
+
+
+def from_messages(messages: DataFrame, schema: T.StructType, envelope: str | None = None) -> DataFrame:
+    """Unwrap message bodies into typed rows: the key as text and the record's fields.
+
+    Values that do not parse keep their text in ``_corrupt_record``. A batch
+    body yields one row per record, in order.
+    """
+    with_corrupt = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType(), True)])
+    texts = messages.select(
+        F.col("key").cast("string").alias("key"), F.explode_outer(unwrap(F.col("value").cast("string"), envelope)).alias("_text")
+    )
+    parsed = texts.select(
+        "key", F.from_json("_text", with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("_r"), "_text"
+    )
+    return parsed.select(
+        "key", *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields],
+        F.when(F.col("_r").isNull() & F.col("_text").isNotNull(), F.col("_text")).otherwise(F.col("_r._corrupt_record")).alias("_corrupt_record"),
+    )

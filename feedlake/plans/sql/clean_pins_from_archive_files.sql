@@ -1,0 +1,25 @@
+-- Cleaned pins read back from a file archive of the demo.pin record files.
+-- Lines that are not one JSON object with correctly typed fields are left out.
+WITH recs AS (
+    SELECT value FROM topic_messages
+    WHERE topic = 'demo.pin' AND suffix(file_path, '.json')
+      AND CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+      AND coalesce(json_type(value, '$.index'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+      AND coalesce(json_type(value, '$.downloaded'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
+), raw AS (
+    SELECT TRY_CAST(json_extract(value, '$.index') AS BIGINT) AS ind,
+           json_extract_string(value, '$.unique_id') AS unique_id, json_extract_string(value, '$.title') AS title,
+           json_extract_string(value, '$.description') AS description,
+           regexp_replace(replace(replace(json_extract_string(value, '$.follower_count'), 'k', '000'), 'M', '000000'), '^\s+|\s+$', '', 'g') AS fcs,
+           json_extract_string(value, '$.poster_name') AS poster_name, json_extract_string(value, '$.tag_list') AS tag_list,
+           json_extract_string(value, '$.is_image_or_video') AS is_image_or_video, json_extract_string(value, '$.image_src') AS image_src,
+           json_extract_string(value, '$.save_location') AS save_location, json_extract_string(value, '$.category') AS category
+    FROM recs
+)
+SELECT ind, coalesce(unique_id, 'None'), coalesce(title, 'None'), coalesce(description, 'None'),
+       CASE WHEN regexp_full_match(fcs, '[+-]?\.\d*') THEN 0
+            WHEN regexp_full_match(fcs, '([+-]?\d+)(\.\d*)?') THEN TRY_CAST(regexp_extract(fcs, '^([+-]?\d+)', 1) AS INTEGER)
+       END AS follower_count,
+       coalesce(poster_name, 'None'), coalesce(tag_list, 'None'), coalesce(is_image_or_video, 'None'),
+       coalesce(image_src, 'None'), coalesce(save_location, 'None'), coalesce(category, 'None')
+FROM raw
