@@ -216,3 +216,26 @@ def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
         F.element_at(F.array(*[F.lit(q) for q in QUANTILES]), F.col("_i") + 1).alias("q"),
         F.col("value").cast("int").alias("value"),
     )
+
+
+# ---------------------------------------------------------------- further reports
+
+def category_country_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per (category, country) pair, with the pair's share of the country's posts.
+
+    The cross-tab behind the per-country reports; NULL countries or
+    categories are kept as their own cells.
+    """
+    posts = wide_posts(_messages(spark, tables_dir))
+    cells = posts.groupBy("category", "country").agg(F.count(F.lit(1)).alias("posts"))
+    # One row per cell after the aggregation: small whatever the input size.
+    total = F.sum("posts").over(Window.partitionBy("country"))
+    return cells.select("category", "country", "posts", (F.col("posts") / total).alias("share_of_country"))
+
+
+def posts_per_day_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per UTC calendar day of the geo event time and category, with the category's share of the day."""
+    posts = wide_posts(_messages(spark, tables_dir)).where(F.col("timestamp").isNotNull())
+    days = posts.groupBy(F.to_date("timestamp").alias("day"), "category").agg(F.count(F.lit(1)).alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy("day"))
+    return days.select("day", "category", "posts", (F.col("posts") / total).alias("share_of_day"))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from feedlake.functions import compat_count, coordinates, full_name, intended_count, iso_timestamp, strip_ws
+from feedlake.functions import compat_count, coordinates, full_name, intended_count, iso_timestamp
 from feedlake.operators import clean as C
+from feedlake.operators.profile import profile_table
 from feedlake.operators.messages import STREAM_PREFIX, keyed_envelope, record_value, route, to_messages
 from feedlake.operators.sampling import (
     DEFAULT_SEED,
@@ -107,30 +108,11 @@ def full_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiles and checks
 
-def profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column: position, type, rows, NULLs and blank texts, from one aggregation."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
-        aggs.append(F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"_n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            aggs.append(F.count_if(strip_ws(F.col(f"`{f.name}`")) == "").alias(f"_b{i}"))
-    summary = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        blanks = F.col(f"_b{i}") if isinstance(f.dataType, T.StringType) else F.lit(None).cast("long")
-        rows.append(F.struct(
-            F.lit(table).alias("table"), F.lit(f.name).alias("column"), F.lit(i + 1).alias("position"),
-            F.lit(f.dataType.simpleString().lower()).alias("data_type"), F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").alias("nulls"), blanks.alias("blanks"),
-        ))
-    return summary.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
-
-
 def profile_source_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column profiles of the three source tables."""
     out = None
     for table in ("pin_source", "geo_source", "user_source"):
-        p = profile(_load(spark, tables_dir, table), table)
+        p = profile_table(_load(spark, tables_dir, table), table)
         out = p if out is None else out.unionByName(p)
     return out
 

@@ -18,6 +18,8 @@ REPORTS = [
     "median_followers_by_join_year",
     "top_tags_by_category",
     "media_mix_by_category",
+    "category_country_matrix",
+    "posts_per_day_by_category",
 ]
 
 
