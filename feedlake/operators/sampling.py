@@ -21,10 +21,18 @@ REFERENCE_MAX_OFFSET = 11000
 _LOCAL_BITS = 33
 
 
-def positions(df: DataFrame, id_col: str, num_partitions: int | None = None) -> DataFrame:
-    """``(id, position)``: the zero-based rank of each row by unique ``id_col`` ascending."""
+ROWS_PER_RANGE = 5_000_000
+
+
+def positions(df: DataFrame, id_col: str, num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
+    """``(id, position)``: the zero-based rank of each row by unique ``id_col`` ascending.
+
+    The id column is split into ``num_partitions`` ranges; by default enough
+    for about five million ids per range (given ``rows``), and never fewer
+    than the cluster's default parallelism.
+    """
     ids = df.select(F.col(id_col).alias("_id"))
-    n = num_partitions or max(1, ids.sparkSession.sparkContext.defaultParallelism)
+    n = num_partitions or max(1, ids.sparkSession.sparkContext.defaultParallelism, -(-(rows or 0) // ROWS_PER_RANGE))
     numbered = (
         ids.repartitionByRange(n, "_id")
         .sortWithinPartitions("_id")
@@ -79,7 +87,7 @@ def sample_ids(df: DataFrame, id_col: str, n: int, m: int, seed: int = DEFAULT_S
     """``(draw, id)`` for ``n`` seeded draws with replacement among the first ``m`` ids."""
     spark = df.sparkSession
     draws = draw_positions(spark, n, m, seed)
-    pos = positions(df, id_col).where(F.col("position") < m)
+    pos = positions(df, id_col, rows=m).where(F.col("position") < m)
     return draws.join(pos, "position").select("draw", F.col(id_col))
 
 

@@ -89,17 +89,24 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = N
 MERGED_COLUMNS = [*CLEAN_PIN_COLUMNS, "last_arrival", "source_file"]
 
 
+def _versions_path(target: str) -> str:
+    # Spark skips paths starting with "_" when reading the table, so the log is
+    # never mistaken for data.
+    return f"{target}/_versions"
+
+
 def _latest_versions(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The rows of the highest committed version of the table at ``target``, and its number."""
     try:
-        versions = spark.read.parquet(target)
-    except Exception as err:  # the target does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, 0
-        raise
-    latest = versions.agg(F.max("version")).first()[0]
+        log = spark.read.schema("version long, committed_at timestamp").parquet(_versions_path(target))
+        latest = log.agg(F.max("version")).first()[0]
+    except Exception as err:  # no version committed yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        latest = None
     if latest is None:
         return None, 0
-    return versions.where(F.col("version") == latest).drop("version"), int(latest)
+    return spark.read.parquet(f"{target}/version={int(latest)}"), int(latest)
 
 
 def merge_clean_pins(new_messages: DataFrame, target: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
@@ -108,7 +115,8 @@ def merge_clean_pins(new_messages: DataFrame, target: str, prefix: str = A.DEFAU
     A new id is inserted; an existing id is replaced only by a record that
     arrived later (ties: the larger file path). No row is ever deleted, and
     merging the same input again leaves the table as it is. Each run writes
-    ``<target>/version=<n+1>``; readers take the highest version.
+    ``<target>/version=<n+1>`` and then commits it in ``<target>/_versions``;
+    readers take the highest committed version.
     """
     spark = new_messages.sparkSession
     latest = A.first_records(new_messages, "pin", prefix, latest=True)
@@ -124,7 +132,12 @@ def merge_clean_pins(new_messages: DataFrame, target: str, prefix: str = A.DEFAU
             & (F.struct(F.col("n_last_arrival"), F.col("n_source_file")) > F.struct(F.col("last_arrival"), F.col("source_file")))
         )
         merged = joined.select(*[F.when(newer, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in MERGED_COLUMNS])
-    merged.write.mode("errorifexists").parquet(f"{target}/version={version + 1}")
+    # Write the new version, then commit it by appending one row to the version log.
+    # A run that fails before the commit leaves the previous version current.
+    merged.write.mode("overwrite").parquet(f"{target}/version={version + 1}")
+    spark.createDataFrame([(version + 1,)], "version long").select(
+        "version", F.current_timestamp().alias("committed_at")
+    ).coalesce(1).write.mode("append").parquet(_versions_path(target))
     return read_merged(spark, target)
 
 

@@ -162,8 +162,8 @@ def slice_rows(spark: SparkSession, tables_dir: str, offset: int = 0, n: int = 1
     return slice_by_position(_load(spark, tables_dir, "pin_source"), "index", offset, n)
 
 
-def _span(tables: dict[str, DataFrame], max_offset: int | None) -> int:
-    return sample_span([df.count() for df in tables.values()], max_offset)
+def _counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    return {name: df.count() for name, df in tables.items()}
 
 
 def sample_rows(
@@ -171,17 +171,19 @@ def sample_rows(
 ) -> DataFrame:
     """``n`` seeded draws with replacement of post ids, independent of partitioning."""
     pins = _load(spark, tables_dir, "pin_source")
-    m = sample_span([pins.count()], max_offset)
+    total = pins.count()
+    m = sample_span([total], max_offset)
     draws = draw_positions(spark, n, m, seed)
-    return draws.join(positions(pins, "index").where(F.col("position") < m), "position").select("draw", "index")
+    return draws.join(positions(pins, "index", rows=total).where(F.col("position") < m), "position").select("draw", "index")
 
 
 def _aligned(spark: SparkSession, tables_dir: str, n: int, seed: int, max_offset: int | None):
     tables = {e: _load(spark, tables_dir, t) for e, (t, _) in SOURCES.items()}
-    m = _span(tables, max_offset)
+    counts = _counts(tables)
+    m = sample_span(list(counts.values()), max_offset)
     out = draw_positions(spark, n, m, seed)
     for entity, (table, id_col) in SOURCES.items():
-        pos = positions(tables[entity], id_col).where(F.col("position") < m)
+        pos = positions(tables[entity], id_col, rows=counts[entity]).where(F.col("position") < m)
         out = out.join(pos.withColumnRenamed(id_col, f"{entity}_id"), "position")
     return tables, out
 
