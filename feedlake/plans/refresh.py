@@ -13,6 +13,7 @@ each run writes a new version folder holding the merged table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake.operators.clean import CLEANERS, clean_pin
@@ -30,7 +31,9 @@ def refresh_entity(messages: DataFrame, entity: str, out_root: str, prefix: str
     Returns the counts of record files read, rows written and rows quarantined.
     """
     topic = A.topic_name(entity, prefix)
-    parsed = A.parse_records(A.read_topic(messages, topic), entity)
+    # Both outputs come from one parse of the topic: kept on executors (spilling
+    # to disk) for the two writes, and recomputed from the archive if lost.
+    parsed = A.parse_records(A.read_topic(messages, topic), entity).persist(StorageLevel.MEMORY_AND_DISK)
     fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
     records = A.rows_where(parsed, "is_record", fields)
     clean = CLEANERS[entity](records)
@@ -39,6 +42,7 @@ def refresh_entity(messages: DataFrame, entity: str, out_root: str, prefix: str
     clean.write.mode("overwrite").parquet(table)
     bad = A.rows_where(parsed.withColumn("_bad", ~F.col("is_record")), "_bad", ["file_path", "topic", "value"])
     bad.write.mode("overwrite").parquet(quarantine)
+    parsed.unpersist()
     spark = messages.sparkSession
     written = spark.read.parquet(table).count()
     quarantined = spark.read.parquet(quarantine).count()
