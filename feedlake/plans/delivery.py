@@ -21,6 +21,7 @@ from feedlake.operators.messages import (
     put_record_request,
     put_records_request,
 )
+from feedlake.commits import commit_write
 from feedlake.session import job_dir, use_utc
 from feedlake.sources import archive as A
 from feedlake.tables import load
@@ -213,7 +214,7 @@ def encode_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explode_put_batches(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """One row per record of each bulk request; unreadable bodies go to a quarantine table."""
     records, quarantine = explode_batches(_load(spark, tables_dir, "put_batches"))
-    quarantine.write.mode("overwrite").parquet(quarantine_dir or job_dir(spark, "put-batch-quarantine"))
+    commit_write(quarantine, quarantine_dir or job_dir(spark, "put-batch-quarantine"), label="quarantine")
     return records
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake.operators.clean import CLEANERS, clean_pin
 from feedlake.schemas import CLEAN_PIN_COLUMNS, RECORD_SCHEMAS
+from feedlake.commits import commit_write, committed_folders, read_committed, read_latest
 from feedlake.session import job_dir, use_utc
 from feedlake.sources import archive as A
 from feedlake.tables import load
@@ -37,11 +38,9 @@ def refresh_entity(messages: DataFrame, entity: str, out_root: str, prefix: str
     fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
     records = A.rows_where(parsed, "is_record", fields)
     clean = CLEANERS[entity](records)
-    table = f"{out_root}/{ENTITY_TABLES[entity]}"
-    quarantine = f"{out_root}/quarantine/entity={entity}"
-    clean.write.mode("overwrite").parquet(table)
     bad = A.rows_where(parsed.withColumn("_bad", ~F.col("is_record")), "_bad", ["file_path", "topic", "value"])
-    bad.write.mode("overwrite").parquet(quarantine)
+    table = commit_write(clean, f"{out_root}/{ENTITY_TABLES[entity]}")
+    quarantine = commit_write(bad, f"{out_root}/quarantine", label=entity)
     parsed.unpersist()
     spark = messages.sparkSession
     written = spark.read.parquet(table).count()
@@ -53,7 +52,17 @@ def _refresh_one(spark: SparkSession, tables_dir: str, entity: str, out_root: st
     use_utc(spark)
     root = out_root or job_dir(spark, f"refresh-{entity}")
     refresh_entity(load(spark, tables_dir, "topic_messages"), entity, root)
-    return spark.read.parquet(f"{root}/{ENTITY_TABLES[entity]}")
+    return read_clean_table(spark, root, entity)
+
+
+def read_clean_table(spark: SparkSession, out_root: str, entity: str) -> DataFrame:
+    """The current clean table of ``entity`` under ``out_root``."""
+    return read_latest(spark, f"{out_root}/{ENTITY_TABLES[entity]}")
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest quarantined values of every entity under ``out_root``."""
+    return read_committed(spark, f"{out_root}/quarantine")
 
 
 def refresh_clean_pins(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -84,8 +93,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = N
     rows = [(entity, *refresh_entity(messages, entity, root).values()) for entity in A.ENTITIES]
     schema = "entity string, files_read bigint, rows_written bigint, rows_quarantined bigint"
     # Three small rows of counts; the report is written beside the tables it describes.
-    spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{root}/refresh_report")
-    return spark.read.parquet(f"{root}/refresh_report")
+    return spark.read.parquet(commit_write(spark.createDataFrame(rows, schema), f"{root}/refresh_report"))
 
 
 # ---------------------------------------------------------------- merge by post id
@@ -93,39 +101,19 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = N
 MERGED_COLUMNS = [*CLEAN_PIN_COLUMNS, "last_arrival", "source_file"]
 
 
-def _versions_path(target: str) -> str:
-    # Spark skips paths starting with "_" when reading the table, so the log is
-    # never mistaken for data.
-    return f"{target}/_versions"
-
-
-def _latest_versions(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
-    """The rows of the highest committed version of the table at ``target``, and its number."""
-    try:
-        log = spark.read.schema("version long, committed_at timestamp").parquet(_versions_path(target))
-        latest = log.agg(F.max("version")).first()[0]
-    except Exception as err:  # no version committed yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        latest = None
-    if latest is None:
-        return None, 0
-    return spark.read.parquet(f"{target}/version={int(latest)}"), int(latest)
-
-
 def merge_clean_pins(new_messages: DataFrame, target: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
     """Merge archived pin records into the clean pin table at ``target``, keyed by ``ind``.
 
     A new id is inserted; an existing id is replaced only by a record that
     arrived later (ties: the larger file path). No row is ever deleted, and
     merging the same input again leaves the table as it is. Each run writes
-    ``<target>/version=<n+1>`` and then commits it in ``<target>/_versions``;
-    readers take the highest committed version.
+    a new version folder under ``target`` and then commits it (see
+    ``feedlake.commits``); readers take the latest committed version.
     """
     spark = new_messages.sparkSession
     latest = A.first_records(new_messages, "pin", prefix, latest=True)
     incoming = clean_pin(latest, keep=[F.col("arrival_ts").alias("last_arrival"), F.col("file_path").alias("source_file")])
-    current, version = _latest_versions(spark, target)
+    current = _current(spark, target)
     if current is None:
         merged = incoming
     else:
@@ -136,19 +124,19 @@ def merge_clean_pins(new_messages: DataFrame, target: str, prefix: str = A.DEFAU
             & (F.struct(F.col("n_last_arrival"), F.col("n_source_file")) > F.struct(F.col("last_arrival"), F.col("source_file")))
         )
         merged = joined.select(*[F.when(newer, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in MERGED_COLUMNS])
-    # Write the new version, then commit it by appending one row to the version log.
-    # A run that fails before the commit leaves the previous version current.
-    merged.write.mode("overwrite").parquet(f"{target}/version={version + 1}")
-    spark.createDataFrame([(version + 1,)], "version long").select(
-        "version", F.current_timestamp().alias("committed_at")
-    ).coalesce(1).write.mode("append").parquet(_versions_path(target))
+    # A run that fails before its commit leaves the previous version current.
+    commit_write(merged, target, label="merge")
     return read_merged(spark, target)
 
 
+def _current(spark: SparkSession, target: str) -> DataFrame | None:
+    folders = committed_folders(spark, target, latest_only=True)
+    return spark.read.parquet(*folders) if folders else None
+
+
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a merged clean pin table."""
-    current, _ = _latest_versions(spark, target)
-    return current.select(*MERGED_COLUMNS)
+    return read_latest(spark, target).select(*MERGED_COLUMNS)
 
 
 def upsert_clean_pins(spark: SparkSession, tables_dir: str, target: str | None = None, runs: int = 2) -> DataFrame:

@@ -19,13 +19,13 @@ def write_archive(messages: DataFrame, root: str, topics: Sequence[str], records
 
     ``records_per_file`` caps the lines per file. The historical connector
     wrote one record per file; large files are much cheaper to list and read,
-    so the default is large.
+    so the default is large. Writes append, as an archive only grows.
     """
     for topic in topics:
         (
             messages.where(F.col("topic") == topic)
             .select(F.col("value"), F.col("partition"))
-            .write.mode("overwrite")
+            .write.mode("append")
             .option("maxRecordsPerFile", records_per_file)
             .partitionBy("partition")
             .text(topic_path(root, topic))

@@ -25,13 +25,14 @@ def test_daily_refresh_counts_and_retry(spark, small_dir, odd_dir, which):
     first = refresh.daily_refresh(spark, tables_dir, out_root=root)
     assert_same(first, duck(tables_dir), load_sql("daily_refresh"))
     first_rows = sorted(first.collect())
-    tables = {t: sorted(spark.read.parquet(os.path.join(root, t)).collect()) for t in ("clean_pin", "clean_geo", "clean_user")}
+    tables = {e: sorted(refresh.read_clean_table(spark, root, e).collect()) for e in ("pin", "geo", "user")}
     again = refresh.daily_refresh(spark, tables_dir, out_root=root)
     assert sorted(again.collect()) == first_rows
-    for t, rows in tables.items():
-        assert sorted(spark.read.parquet(os.path.join(root, t)).collect()) == rows
-    quarantined = spark.read.parquet(os.path.join(root, "quarantine"))
+    for e, rows in tables.items():
+        assert sorted(refresh.read_clean_table(spark, root, e).collect()) == rows
+    quarantined = refresh.read_quarantine(spark, root)
     assert set(quarantined.columns) >= {"file_path", "topic", "value"}
+    assert quarantined.count() == sum(r.rows_quarantined for r in first_rows)
 
 
 def test_refresh_geo_and_users_row_counts(spark, small_dir):
