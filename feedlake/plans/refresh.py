@@ -21,6 +21,7 @@ from feedlake.schemas import CLEAN_PIN_COLUMNS, RECORD_SCHEMAS
 from feedlake.commits import commit_write, committed_folders, read_committed, read_latest
 from feedlake.session import job_dir, use_utc
 from feedlake.sources import archive as A
+from feedlake.sources.files import read_entities
 from feedlake.tables import load
 
 ENTITY_TABLES = {"pin": "clean_pin", "geo": "clean_geo", "user": "clean_user"}
@@ -96,6 +97,36 @@ def daily_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = N
     return spark.read.parquet(commit_write(spark.createDataFrame(rows, schema), f"{root}/refresh_report"))
 
 
+def refresh_from_files(
+    spark: SparkSession, archive_root: str, out_root: str, topics=("demo.pin", "demo.geo", "demo.user"),
+    partitions=None,
+) -> DataFrame:
+    """Refresh the clean tables from an archive stored as files (``topics/<topic>/partition=<n>/``).
+
+    Each topic is read with its entity's declared schema (routed by the
+    topic's final name segment); lines that do not parse with that schema go
+    to the quarantine with their topic. Returns the counts per entity.
+    """
+    use_utc(spark)
+    rows = []
+    for entity, raw in read_entities(spark, archive_root, topics, partitions).items():
+        fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
+        # One parse feeds both outputs; Spark also requires the parsed rows to be
+        # kept before querying the corrupt-record column on its own.
+        df = raw.withColumn("file_path", F.col("_metadata.file_path")).persist(StorageLevel.MEMORY_AND_DISK)
+        good = df.where(F.col("_corrupt_record").isNull()).select(*fields)
+        bad = df.where(F.col("_corrupt_record").isNotNull()).select(
+            "file_path", F.lit(A.topic_name(entity)).alias("topic"), F.col("_corrupt_record").alias("value")
+        )
+        table = commit_write(CLEANERS[entity](good), f"{out_root}/{ENTITY_TABLES[entity]}")
+        quarantine = commit_write(bad, f"{out_root}/quarantine", label=entity)
+        df.unpersist()
+        written, quarantined = spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()
+        rows.append((entity, written + quarantined, written, quarantined))
+    schema = "entity string, files_read bigint, rows_written bigint, rows_quarantined bigint"
+    return spark.read.parquet(commit_write(spark.createDataFrame(rows, schema), f"{out_root}/refresh_report"))
+
+
 # ---------------------------------------------------------------- merge by post id
 
 MERGED_COLUMNS = [*CLEAN_PIN_COLUMNS, "last_arrival", "source_file"]

@@ -82,3 +82,23 @@ def test_put_records_batches_decode_in_order(spark):
     df = spark.createDataFrame([(None, body)], "key string, value string")
     got = [r["index"] for r in from_messages(df, PIN_RECORD, "put_records").collect()]
     assert got == [0, 1, 2]
+
+
+def test_refresh_from_files_and_subscribe_files(spark):
+    from feedlake.plans import refresh
+    from feedlake.sources.files import subscribe_files
+
+    root = tempfile.mkdtemp(prefix="archive-")
+    write_archive(_messages(spark), root, ["demo.pin", "demo.geo"])
+    out = tempfile.mkdtemp(prefix="clean-")
+    report = {r.entity: tuple(r)[1:] for r in refresh.refresh_from_files(spark, root, out, topics=["demo.pin", "demo.geo"]).collect()}
+    assert report == {"pin": (3, 2, 1), "geo": (1, 1, 0)}
+    pins = sorted((r.ind, r.follower_count) for r in refresh.read_clean_table(spark, out, "pin").collect())
+    assert pins == [(1, 25000), (2, None)]
+
+    sink, ckpt = tempfile.mkdtemp() + "/s", tempfile.mkdtemp()
+    q = subscribe_files(spark, root, r"demo\.pin").writeStream.format("parquet").option("path", sink).option(
+        "checkpointLocation", ckpt).trigger(availableNow=True).start()
+    q.awaitTermination(300)
+    got = spark.read.parquet(sink).collect()
+    assert sorted((r.topic, r.partition) for r in got) == [("demo.pin", 0), ("demo.pin", 1), ("demo.pin", 1)]
