@@ -81,11 +81,16 @@ def conform_pin(df: DataFrame) -> DataFrame:
     return conform(df, rename={"index": "ind"}, columns=CLEAN_PIN_COLUMNS)
 
 
-def clean_pin(df: DataFrame, fill: str = DEFAULT_FILL, keep: Sequence[str] = ()) -> DataFrame:
-    """Compatible pin cleaning: suffix-expanded integer counts, NULL text to ``fill``.
+def clean_pin(df: DataFrame, fill: str = DEFAULT_FILL, keep: Sequence[str] = (), mode: str = "compat") -> DataFrame:
+    """Pin cleaning. ``mode="compat"`` (default): suffix-expanded integer counts, NULL text to ``fill``.
 
-    Columns named in ``keep`` are passed through after the clean layout.
+    ``mode="intent"`` cleans as ``clean_pin_intent`` does. Columns named in
+    ``keep`` are passed through after the clean layout.
     """
+    if mode == "intent":
+        return clean_pin_intent(df, keep=keep)
+    if mode != "compat":
+        raise ValueError(f"unknown mode {mode!r}; expected 'compat' or 'intent'")
     texts = [c for c in PIN_TEXT_COLUMNS if c != "follower_count"]
     exprs = {c: F.coalesce(F.col(c), F.lit(fill)) for c in texts}
     exprs["follower_count"] = compat_count(F.col("follower_count"))
@@ -93,13 +98,15 @@ def clean_pin(df: DataFrame, fill: str = DEFAULT_FILL, keep: Sequence[str] = ())
     return df.select(*[exprs[c].alias(c) for c in CLEAN_PIN_COLUMNS], *keep)
 
 
-def clean_pin_intent(df: DataFrame, placeholders: Sequence[str] = DEFAULT_PLACEHOLDERS) -> DataFrame:
+def clean_pin_intent(
+    df: DataFrame, placeholders: Sequence[str] = DEFAULT_PLACEHOLDERS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Intended pin cleaning: placeholders to NULL and counts read by value."""
     texts = [c for c in PIN_TEXT_COLUMNS if c != "follower_count"]
     exprs = {c: placeholder_to_null(F.col(c), placeholders) for c in texts}
     exprs["follower_count"] = intended_count(F.col("follower_count"))
     exprs["ind"] = F.col("index")
-    return df.select(*[exprs[c].alias(c) for c in CLEAN_PIN_COLUMNS])
+    return df.select(*[exprs[c].alias(c) for c in CLEAN_PIN_COLUMNS], *keep)
 
 
 def _as_timestamp(df: DataFrame, name: str) -> Column:
