@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 DEFAULT_SEED = 100
-REFERENCE_MAX_OFFSET = 11000
+# Largest offset the original producer drew from (offsets 0 to 11000).
+PRODUCER_MAX_OFFSET = 11000
 _LOCAL_BITS = 33
 
 
