@@ -37,6 +37,16 @@ def decode_base64_text(col: Column) -> Column:
     return F.when(cleaned.rlike(BASE64_PATTERN), F.try_validate_utf8(decoded))
 
 
+def text_key(col: Column) -> Column:
+    """A 32-byte key for comparing large texts: the SHA-256 digest of the text; NULL stays NULL.
+
+    Reports that only need "same record text?" group, join and sort on this
+    key instead of the text itself, so shuffles move 32 bytes per row instead
+    of the whole record. Equal digests stand for byte-equal texts.
+    """
+    return F.unhex(F.sha2(col, 256))
+
+
 def record_json(*cols: Column) -> Column:
     """One JSON object of the given (named) columns; NULL fields are written as null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from feedlake.functions import decode_base64_text, is_json_object
+from feedlake.functions import decode_base64_text, is_json_object, text_key
 from feedlake.operators.decode import decode_stream_records as decode_records
 from feedlake.operators.decode import explode_batches
 from feedlake.operators.messages import (
@@ -57,7 +57,10 @@ def reconcile(sent: DataFrame, landed: DataFrame, name: str) -> DataFrame:
     """Per ``name``: sent, landed, missing and surplus, matching record texts exactly.
 
     Both inputs have columns ``(name, text)``. A NULL text never matches.
+    Texts are compared through their digests, so only 32-byte keys are shuffled.
     """
+    sent = sent.withColumn("text", text_key(F.col("text")))
+    landed = landed.withColumn("text", text_key(F.col("text")))
     s = sent.groupBy(name, "text").agg(F.count(F.lit(1)).alias("s"))
     l_ = landed.groupBy(name, "text").agg(F.count(F.lit(1)).alias("l"))
     joined = s.join(l_, [name, "text"], "full_outer").select(
@@ -103,15 +106,17 @@ def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     paired with every success of a popular record.
     """
     receipts = _load(spark, tables_dir, "send_receipts")
-    ok = receipts.where(succeeded(F.col("status")))
-    latest = ok.groupBy("target", "value", "key").agg(F.max("sent_at").alias("latest"))
-    any_key = latest.groupBy("target", "value").agg(
+    # Records are matched on the digest of their text: 32-byte join keys.
+    keyed_receipts = receipts.withColumn("_v", text_key(F.col("value")))
+    ok = keyed_receipts.where(succeeded(F.col("status")))
+    latest = ok.groupBy("target", "_v", "key").agg(F.max("sent_at").alias("latest"))
+    any_key = latest.groupBy("target", "_v").agg(
         F.max("latest").alias("latest_any"),
         F.max(F.when(F.col("key").isNull(), F.col("latest"))).alias("latest_unkeyed"),
     )
-    keyed = latest.where(F.col("key").isNotNull()).select("target", "value", "key", F.col("latest").alias("latest_same_key"))
-    failed = receipts.where(~succeeded(F.col("status")))
-    joined = failed.join(any_key, ["target", "value"], "left").join(keyed, ["target", "value", "key"], "left")
+    keyed = latest.where(F.col("key").isNotNull()).select("target", "_v", "key", F.col("latest").alias("latest_same_key"))
+    failed = keyed_receipts.where(~succeeded(F.col("status")))
+    joined = failed.join(any_key, ["target", "_v"], "left").join(keyed, ["target", "_v", "key"], "left")
     made_good_by = F.when(
         F.col("key").isNull(), F.col("latest_any")
     ).otherwise(F.greatest(F.col("latest_same_key"), F.col("latest_unkeyed")))
@@ -133,12 +138,13 @@ def late_redeliveries(
     """
     receipts = _load(spark, tables_dir, "send_receipts")
     hour = F.date_trunc("hour", F.col("t"))
+    # Record texts are matched through their 32-byte digests.
     sends = receipts.where(F.col("target").startswith("demo.")).select(
-        F.col("target").alias("topic"), "value", F.col("sent_at").alias("t")
+        F.col("target").alias("topic"), text_key(F.col("value")).alias("value"), F.col("sent_at").alias("t")
     ).withColumn("bucket", hour)
     records = A.record_files(_load(spark, tables_dir, "topic_messages")).where(
         F.col("topic").startswith("demo.")
-    ).select("topic", "value", F.col("arrival_ts").alias("t")).withColumn("bucket", hour)
+    ).select("topic", text_key(F.col("value")).alias("value"), F.col("arrival_ts").alias("t")).withColumn("bucket", hour)
 
     # Inside a bucket: sends sort before records at the same instant, so a send at
     # the arrival time matches.
