@@ -51,26 +51,26 @@ _SHIPPED_KEY = "feedlake.shipped"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the ``feedlake`` package importable by Python workers on every executor.
+    """Make the ``feedlake`` package importable by Python workers.
 
     Jobs that run Python on executors (HTTP senders, stateful stream
-    operators) need it. When the package is already shipped with the
-    application (``--py-files``), this is a no-op; otherwise it zips the
-    package once per session into the shared folder and adds it with
-    ``addPyFile``.
+    operators) need it. On a cluster the package is shipped with the
+    application (``spark-submit --py-files feedlake.zip`` or the cluster's
+    library settings), and this does nothing. In local mode it zips the
+    package once per session into the session's shared folder and adds it
+    with ``addPyFile``.
     """
     if spark.conf.get(_SHIPPED_KEY, "false") == "true":
         return
+    if not (spark.sparkContext.master or "").startswith("local"):
+        return
     import os
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = job_dir(spark, "pyfiles")
-    local = target.removeprefix("file:")
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="feedlake-pyfiles-")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "feedlake.zip")
+    folder = job_dir(spark, "pyfiles").removeprefix("file:")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "feedlake.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
