@@ -71,13 +71,28 @@ def sample_span(counts: list[int], max_offset: int | None) -> int:
     return m
 
 
+# Up to this many leading rows, an offset lookup is a bounded top-k per task.
+TOP_K_LIMIT = 100_000
+
+
 def slice_rows(df: DataFrame, id_col: str, offset: int, n: int = 1) -> DataFrame:
     """Rows at zero-based positions ``offset .. offset+n-1`` by ``id_col``, plus ``position``.
 
-    Past the end there are fewer rows, possibly none.
+    Past the end there are fewer rows, possibly none. When ``offset + n`` is
+    small, each task keeps only its ``offset + n`` smallest ids (Spark's
+    take-ordered plan) and no table-wide shuffle runs; beyond that, positions
+    come from the range-partitioned id index.
     """
-    wanted = positions(df, id_col).where(F.col("position").between(offset, offset + n - 1))
-    return wanted.join(df, id_col).select("position", *df.columns)
+    if offset < 0 or n <= 0:
+        return df.limit(0).select(F.lit(None).cast("bigint").alias("position"), *df.columns)
+    if offset + n <= TOP_K_LIMIT:
+        ids = df.select(F.col(id_col).alias("_id")).orderBy("_id").limit(offset + n)
+        ranked = ids.select("_id", (F.row_number().over(Window.orderBy("_id")) - 1).alias("position"))
+        wanted = ranked.where(F.col("position") >= offset).select(F.col("_id").alias(id_col), "position")
+    else:
+        wanted = positions(df, id_col).where(F.col("position").between(offset, offset + n - 1))
+    # ``wanted`` holds at most ``n`` rows: broadcast it when that bound is small.
+    return _broadcast_if_small(wanted, n).join(df, id_col).select("position", *df.columns)
 
 
 def _broadcast_if_small(df: DataFrame, rows: int, limit: int = 1_000_000) -> DataFrame:
