@@ -105,3 +105,12 @@ def test_slice_past_the_end_is_empty(spark, small_dir):
     assert st.slice_rows(spark, small_dir, offset=10**9, n=3).count() == 0
     rows = st.slice_rows(spark, small_dir, offset=5, n=3).collect()
     assert [r.position for r in sorted(rows)] == [5, 6, 7]
+
+
+def test_slice_both_strategies_agree(spark, small_dir, monkeypatch):
+    from feedlake.operators import sampling
+
+    top_k = sorted(tuple(r) for r in st.slice_rows(spark, small_dir, offset=3, n=5).collect())
+    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
+    indexed = sorted(tuple(r) for r in st.slice_rows(spark, small_dir, offset=3, n=5).collect())
+    assert top_k == indexed and [r[0] for r in top_k] == [3, 4, 5, 6, 7]
