@@ -1,11 +1,11 @@
 """Structured Streaming versions of the jobs.
 
 Every job reads files as they land (``readStream`` with a bounded number of
-files per micro-batch), keeps its progress in a checkpoint, and writes with
-an exactly-once sink: the file sink, or ``foreachBatch`` writing each
-micro-batch to its own ``batch=<id>`` folder in overwrite mode, so a batch
-replayed after a restart replaces its own earlier output instead of
-doubling it. Jobs run with ``availableNow`` by default: they process what is
-there and stop, which suits scheduled runs; pass ``trigger`` to run
-continuously.
+files per micro-batch), keeps its progress in a checkpoint, and writes
+through Spark's exactly-once file sink, whose metadata log makes readers see
+only committed files; a batch replayed after a restart is written once. The
+one complete-mode job (per-target delivery counts) commits a snapshot per
+batch through ``feedlake.commits``. Jobs run with ``availableNow`` by
+default: they process what is there and stop, which suits scheduled runs;
+pass ``trigger`` to run continuously.
 """
