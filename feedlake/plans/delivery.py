@@ -126,7 +126,8 @@ def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_redeliveries(
-    spark: SparkSession, tables_dir: str, threshold_seconds: int = DEFAULT_LATE_THRESHOLD_SECONDS
+    spark: SparkSession, tables_dir: str, threshold_seconds: int = DEFAULT_LATE_THRESHOLD_SECONDS,
+    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Per demo topic: archived records matched to their latest earlier send, and how late they landed.
 
@@ -134,10 +135,12 @@ def late_redeliveries(
     does not land in one task, both sides are split into hourly buckets: the
     match inside a bucket comes from a window over that bucket alone, and
     the latest send of all earlier buckets from a running maximum over the
-    per-bucket maxima, which hold one row per record text and hour.
+    per-bucket maxima, which hold one row per record text and bucket.
+    ``bucket_seconds`` (one hour by default) trades the size of the largest
+    window partition against the length of the running maximum.
     """
     receipts = _load(spark, tables_dir, "send_receipts")
-    hour = F.date_trunc("hour", F.col("t"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("t")) / bucket_seconds) * bucket_seconds)
     # Record texts are matched through their 32-byte digests.
     sends = receipts.where(F.col("target").startswith("demo.")).select(
         F.col("target").alias("topic"), text_key(F.col("value")).alias("value"), F.col("sent_at").alias("t")
