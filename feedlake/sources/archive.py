@@ -139,9 +139,13 @@ def rows_where(df: DataFrame, flag: str, columns: list[str]) -> DataFrame:
 
 
 def entity_records(messages: DataFrame, entity: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Records of one entity: its topic's ``.json`` files whose value is one JSON object."""
+    """Records of one entity: its topic's ``.json`` files whose value is one JSON object.
+
+    Keeps the message columns and adds the record's fields; each value is parsed once.
+    """
     parsed = parse_records(read_topic(messages, topic_name(entity, prefix)), entity)
-    return parsed.where(F.col("is_record"))
+    fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
+    return rows_where(parsed, "is_record", [*messages.columns, *fields])
 
 
 def first_records(messages: DataFrame, entity: str, prefix: str = DEFAULT_PREFIX, latest: bool = False) -> DataFrame:

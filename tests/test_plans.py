@@ -51,3 +51,10 @@ def test_positions_shuffle_only_ids(spark, small_dir):
 def test_top_tags_limits_before_the_shuffle(spark, small_dir):
     plan = _plan(posts.top_tags_by_category(spark, small_dir))
     assert plan.count("WindowGroupLimit") == 2
+
+
+def test_entity_records_parse_once(spark, small_dir):
+    messages = load(spark, small_dir, "topic_messages")
+    recs = A.entity_records(messages, "geo")
+    assert _plan(recs).count("from_json") == 1
+    assert recs.count() == A.parse_records(A.read_topic(messages, "demo.geo"), "geo").where("is_record").count()
