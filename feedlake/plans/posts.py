@@ -4,9 +4,9 @@ A post id is drawn many times and some records are delivered twice, so each
 entity is first reduced to one record per id (earliest arrival, ties by
 smallest file path). The reduction is an aggregation with map-side partial
 aggregation, so even an id carried by a large share of all messages is
-collapsed before the shuffle. The three reduced tables come out
-hash-partitioned on the id, so the joins that follow reuse that
-partitioning; after the reduction no id is hot any more.
+collapsed before the shuffle. The wide post table reduces all three
+entities in that one aggregation and keeps ids present in all three, which
+is the join; after the reduction no id is hot any more.
 
 Reports pick "the top X per group" with an aggregate over
 ``(-count, tie-breaker)`` structs, which is exact, deterministic and needs
@@ -17,8 +17,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from feedlake.functions import compat_count, coordinates, full_name, parse_iso_timestamp
-from feedlake.operators.clean import DEFAULT_FILL, clean_pin
+from feedlake.operators.clean import clean_geo, clean_pin, clean_user
+from feedlake.schemas import PIN_TEXT_COLUMNS
 from feedlake.session import use_utc
 from feedlake.sources.archive import DEFAULT_PREFIX, first_records, first_records_joined
 from feedlake.tables import load
@@ -67,27 +67,21 @@ def wide_posts(messages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
     Built by one aggregation over the three topics (see
     ``first_records_joined``): one scan, one parse per message, one shuffle.
-    The fields are cleaned with the same expressions as ``clean_pin``,
-    ``clean_geo`` and ``clean_user``.
+    The fields then go through ``clean_pin``, ``clean_geo`` and
+    ``clean_user`` in turn; Catalyst fuses the three projections into one.
     """
     firsts = first_records_joined(messages, prefix=prefix)
-    raw = firsts.select(
-        "ind",
-        *[F.col(f"pin.{c}").alias(c) for c in ["category", "follower_count", "poster_name"]],
-        *[F.col(f"geo.{c}").alias(c) for c in ["country", "latitude", "longitude", "timestamp"]],
-        *[F.col(f"user.{c}").alias(c) for c in ["first_name", "last_name", "age", "date_joined"]],
+    geo_cols, user_cols = ["country", "latitude", "longitude", "timestamp"], ["first_name", "last_name", "age", "date_joined"]
+    flat = firsts.select(
+        F.col("ind").alias("index"), *[F.col(f"pin.{c}").alias(c) for c in PIN_TEXT_COLUMNS],
+        *[F.col(f"geo.{c}").alias(c) for c in geo_cols], *[F.col(f"user.{c}").alias(c) for c in user_cols],
     )
-    return raw.select(
-        "ind",
-        F.coalesce(F.col("category"), F.lit(DEFAULT_FILL)).alias("category"),
-        compat_count(F.col("follower_count")).alias("follower_count"),
-        F.coalesce(F.col("poster_name"), F.lit(DEFAULT_FILL)).alias("poster_name"),
-        "country",
-        coordinates(F.col("latitude"), F.col("longitude")).alias("coordinates"),
-        parse_iso_timestamp(F.col("timestamp")).alias("timestamp"),
-        full_name(F.col("first_name"), F.col("last_name")).alias("user_name"),
-        "age",
-        parse_iso_timestamp(F.col("date_joined")).alias("date_joined"),
+    pins = clean_pin(flat, keep=geo_cols + user_cols)
+    geos = clean_geo(pins, keep=["category", "follower_count", "poster_name", *user_cols])
+    users = clean_user(geos, keep=["category", "follower_count", "poster_name", "country", "coordinates", "timestamp"])
+    return users.select(
+        "ind", "category", "follower_count", "poster_name", "country", "coordinates", "timestamp",
+        "user_name", "age", "date_joined",
     )
 
 
