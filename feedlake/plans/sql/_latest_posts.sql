@@ -35,7 +35,7 @@ pin_fc AS (
     SELECT *, regexp_replace(replace(replace(fc, 'k', '000'), 'M', '000000'), '^\s+|\s+$', '', 'g') AS fcs FROM pin_raw
 ),
 pins AS (
-    SELECT ind, arrival_ts AS last_arrival,
+    SELECT ind, arrival_ts AT TIME ZONE 'UTC' AS last_arrival,
            coalesce(unique_id, 'None') AS unique_id, coalesce(title, 'None') AS title,
            coalesce(description, 'None') AS description,
            CASE WHEN regexp_full_match(fcs, '[+-]?\.\d*') THEN 0

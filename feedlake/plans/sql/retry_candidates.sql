@@ -1,4 +1,4 @@
-SELECT f.send_id, f.target, f.key, f.value, f.status, f.sent_at
+SELECT f.send_id, f.target, f.key, f.value, f.status, f.sent_at AT TIME ZONE 'UTC' AS sent_at
 FROM send_receipts f
 WHERE f.status IS DISTINCT FROM 200
   AND NOT EXISTS (
