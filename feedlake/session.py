@@ -79,3 +79,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("feedlake", os.path.relpath(full, package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "true")
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> int:
+    """Size shuffles for an input of ``input_bytes`` and turn on adaptive execution.
+
+    Starts each shuffle with enough partitions for ``partition_bytes`` each
+    (at least 200), lets adaptive execution coalesce small ones and split
+    skewed join partitions at runtime, and returns the partition count. Call
+    it once per application before running jobs over a large archive; the
+    jobs never change these settings themselves.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(partition_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return partitions

@@ -28,3 +28,15 @@ def test_nothing_committed(spark):
     path = tempfile.mkdtemp(prefix="commits-") + "/none"
     assert committed_folders(spark, path) == []
     assert read_committed(spark, path, "x int").count() == 0
+
+
+def test_size_shuffles(spark):
+    from feedlake.session import size_shuffles
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert size_shuffles(spark, 100 * 1024 ** 4) == 409600
+        assert size_shuffles(spark, 10) == 200
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
