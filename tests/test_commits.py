@@ -33,10 +33,18 @@ def test_nothing_committed(spark):
 def test_size_shuffles(spark):
     from feedlake.session import size_shuffles
 
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = [
+        "spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled",
+        "spark.sql.adaptive.skewJoin.enabled", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    ]
+    before = {k: spark.conf.get(k, None) for k in keys}
     try:
         assert size_shuffles(spark, 100 * 1024 ** 4) == 409600
         assert size_shuffles(spark, 10) == 200
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
