@@ -57,12 +57,24 @@ def _now() -> pd.Timestamp:
     return pd.Timestamp(time.time_ns() // 1000, unit="us", tz="UTC")
 
 
+def _call(transport: Transport, method: str, path: str, body: str, content_type: str) -> tuple:
+    """One send; an exception becomes a receipt without status instead of failing the task.
+
+    A failed task would be retried and would send its whole batch again.
+    """
+    try:
+        status, response = transport(method, path, body, content_type)
+    except Exception as err:
+        return None, json.dumps({"error": f"{type(err).__name__}: {err}"})
+    return status, response
+
+
 def _send_each(transport: Transport, method: str, content_type: str, path_of):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for target, key, value, body in zip(pdf["target"], pdf["key"], pdf["value"], pdf["body"]):
-                status, response = transport(method, path_of(target), body, content_type)
+                status, response = _call(transport, method, path_of(target), body, content_type)
                 out.append((target, key, value, status, response, _now()))
             yield pd.DataFrame(out, columns=["target", "key", "value", "status", "response", "sent_at"]).astype(
                 {"status": "Int32"}
@@ -113,7 +125,7 @@ def _send_batches(transport: Transport, max_records: int):
                         "StreamName": stream,
                         "Records": [{"Data": d, "PartitionKey": k} for d, k in zip(chunk["data_b64"], chunk["key"])],
                     })
-                    status, response = transport("PUT", f"/streams/{stream}/records", body, STREAM_CONTENT_TYPE)
+                    status, response = _call(transport, "PUT", f"/streams/{stream}/records", body, STREAM_CONTENT_TYPE)
                     per_record = _split_response(response, len(chunk))
                     now = _now()
                     for (key, value), resp in zip(zip(chunk["key"], chunk["value"]), per_record):
