@@ -29,3 +29,21 @@ def test_report_matches_sql(spark, small_dir, odd_dir, name, which):
     tables_dir = small_dir if which == "small" else odd_dir
     df = getattr(posts, name)(spark, tables_dir)
     assert_same(df, duck(tables_dir), load_sql(name))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_approx_quantiles_rank_bound(spark, small_dir, odd_dir, which):
+    import math
+
+    tables_dir = small_dir if which == "small" else odd_dir
+    values = {}
+    for r in posts.dedupe_clean_pins(spark, tables_dir).where("follower_count IS NOT NULL").collect():
+        values.setdefault(r.category, []).append(r.follower_count)
+    got = posts.approx_follower_quantiles(spark, tables_dir).collect()
+    assert {(r.category, r.q) for r in got} == {(c, q) for c in values for q in (0.5, 0.9, 0.99)}
+    for r in got:
+        ordered = sorted(values[r.category])
+        n = len(ordered)
+        target = math.ceil(r.q * n)
+        ranks = [i + 1 for i, v in enumerate(ordered) if v == r.value]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
