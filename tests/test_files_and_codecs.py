@@ -102,3 +102,20 @@ def test_refresh_from_files_and_subscribe_files(spark):
     q.awaitTermination(300)
     got = spark.read.parquet(sink).collect()
     assert sorted((r.topic, r.partition) for r in got) == [("demo.pin", 0), ("demo.pin", 1), ("demo.pin", 1)]
+
+
+def test_incremental_refresh_from_files_resumes(spark):
+    from feedlake.streaming import jobs
+
+    root = tempfile.mkdtemp(prefix="archive-")
+    write_archive(_messages(spark), root, ["demo.pin"], records_per_file=1)
+    out, ckpt = tempfile.mkdtemp(prefix="clean-"), tempfile.mkdtemp()
+    jobs.incremental_refresh_from_files(spark, root, out, ckpt, timeout=300)
+    # A later file lands; a restart picks up only that one.
+    more = spark.createDataFrame([("demo.pin", 0, '{"index": 4, "follower_count": "3M"}')], "topic string, partition int, value string")
+    write_archive(more, root, ["demo.pin"])
+    jobs.incremental_refresh_from_files(spark, root, out, ckpt, timeout=300)
+    jobs.incremental_refresh_from_files(spark, root, out, ckpt, timeout=300)
+    got = sorted((r.ind, r.follower_count) for r in spark.read.parquet(f"{out}/clean_pin").collect())
+    assert got == [(1, 25000), (2, None), (4, 3000000)]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
