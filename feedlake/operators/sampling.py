@@ -114,3 +114,43 @@ def rows_for_draws(df: DataFrame, id_col: str, draws: DataFrame, n: int) -> Data
     enough, otherwise both sides are shuffled on the id.
     """
     return _broadcast_if_small(draws, n).join(df, id_col)
+
+
+def sample_rows(
+    df: DataFrame, id_col: str, n: int, seed: int = DEFAULT_SEED, max_offset: int | None = None
+) -> DataFrame:
+    """``n`` seeded draws with replacement from ``df`` ordered by ``id_col``: ``draw`` plus the row.
+
+    Draws range over the first ``max_offset + 1`` rows when ``max_offset`` is given.
+    """
+    total = df.count()
+    m = sample_span([total], max_offset)
+    draws = draw_positions(df.sparkSession, n, m, seed)
+    picked = draws.join(positions(df, id_col, rows=total).where(F.col("position") < m), "position").select("draw", id_col)
+    return rows_for_draws(df, id_col, picked, n).select("draw", *df.columns)
+
+
+def aligned_sample(
+    tables: dict[str, tuple[DataFrame, str]], n: int, seed: int = DEFAULT_SEED, max_offset: int | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Draw positions once and take the row at each position from every table.
+
+    ``tables`` maps a name to ``(DataFrame, id column)``. Positions range over
+    the smallest table (capped by ``max_offset``), so every draw finds a row
+    in every table. Returns ``(draws, rows)``: ``draws`` has ``draw`` and one
+    ``<name>_id`` column per table; ``rows[name]`` has ``draw`` plus that
+    table's row.
+    """
+    counts = {name: df.count() for name, (df, _) in tables.items()}
+    m = sample_span(list(counts.values()), max_offset)
+    spark = next(iter(tables.values()))[0].sparkSession
+    draws = draw_positions(spark, n, m, seed)
+    for name, (df, id_col) in tables.items():
+        pos = positions(df, id_col, rows=counts[name]).where(F.col("position") < m)
+        draws = draws.join(pos.withColumnRenamed(id_col, f"{name}_id"), "position")
+    draws = draws.drop("position")
+    rows = {}
+    for name, (df, id_col) in tables.items():
+        picked = draws.select("draw", F.col(f"{name}_id").alias(id_col))
+        rows[name] = rows_for_draws(df, id_col, picked, n).select("draw", *df.columns)
+    return draws, rows

@@ -15,14 +15,8 @@ from feedlake.functions import compat_count, coordinates, full_name, intended_co
 from feedlake.operators import clean as C
 from feedlake.operators.profile import profile_table
 from feedlake.operators.messages import STREAM_PREFIX, keyed_envelope, record_value, route, to_messages
-from feedlake.operators.sampling import (
-    DEFAULT_SEED,
-    draw_positions,
-    positions,
-    rows_for_draws,
-    sample_span,
-)
-from feedlake.operators.sampling import slice_rows as slice_by_position
+from feedlake.operators import sampling as S
+from feedlake.operators.sampling import DEFAULT_SEED
 from feedlake.session import use_utc
 from feedlake.sources.relational import read_in_slices
 from feedlake.tables import load
@@ -159,11 +153,7 @@ def read_source_pins(spark: SparkSession, tables_dir: str, slices: int = 8) -> D
 
 def slice_rows(spark: SparkSession, tables_dir: str, offset: int = 0, n: int = 1) -> DataFrame:
     """Rows at positions ``offset .. offset+n-1`` of the post table in id order."""
-    return slice_by_position(_load(spark, tables_dir, "pin_source"), "index", offset, n)
-
-
-def _counts(tables: dict[str, DataFrame]) -> dict[str, int]:
-    return {name: df.count() for name, df in tables.items()}
+    return S.slice_rows(_load(spark, tables_dir, "pin_source"), "index", offset, n)
 
 
 def sample_rows(
@@ -171,44 +161,31 @@ def sample_rows(
 ) -> DataFrame:
     """``n`` seeded draws with replacement of post ids, independent of partitioning."""
     pins = _load(spark, tables_dir, "pin_source")
-    total = pins.count()
-    m = sample_span([total], max_offset)
-    draws = draw_positions(spark, n, m, seed)
-    return draws.join(positions(pins, "index", rows=total).where(F.col("position") < m), "position").select("draw", "index")
+    return S.sample_rows(pins.select("index"), "index", n, seed, max_offset)
 
 
 def _aligned(spark: SparkSession, tables_dir: str, n: int, seed: int, max_offset: int | None):
-    tables = {e: _load(spark, tables_dir, t) for e, (t, _) in SOURCES.items()}
-    counts = _counts(tables)
-    m = sample_span(list(counts.values()), max_offset)
-    out = draw_positions(spark, n, m, seed)
-    for entity, (table, id_col) in SOURCES.items():
-        pos = positions(tables[entity], id_col, rows=counts[entity]).where(F.col("position") < m)
-        out = out.join(pos.withColumnRenamed(id_col, f"{entity}_id"), "position")
-    return tables, out
+    tables = {e: (_load(spark, tables_dir, t), id_col) for e, (t, id_col) in SOURCES.items()}
+    return S.aligned_sample(tables, n, seed, max_offset)
 
 
 def aligned_sample(
     spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = DEFAULT_SEED, max_offset: int | None = None
 ) -> DataFrame:
     """Seeded positions drawn once; the id at that position in each source table."""
-    _, draws = _aligned(spark, tables_dir, n, seed, max_offset)
+    draws, _ = _aligned(spark, tables_dir, n, seed, max_offset)
     return draws.select(
         "draw", F.col("pin_id").alias("pin_index"), F.col("geo_id").alias("geo_ind"), F.col("user_id").alias("user_ind")
     )
 
 
 def _sampled_messages(spark, tables_dir, n, seed, max_offset) -> DataFrame:
-    tables, draws = _aligned(spark, tables_dir, n, seed, max_offset)
+    _, rows = _aligned(spark, tables_dir, n, seed, max_offset)
     out = None
     for entity, (table, id_col) in SOURCES.items():
-        df = tables[entity]
-        picked = draws.select("draw", F.col(f"{entity}_id").alias(id_col))
-        rows = rows_for_draws(df, id_col, picked, n)
-        msgs = rows.select(
-            "draw", F.lit(entity).alias("entity"), F.col(id_col).alias("ind"),
-            record_value(df).alias("value"),
-        )
+        df = rows[entity]
+        record = record_value(df.drop("draw"))
+        msgs = df.select("draw", F.lit(entity).alias("entity"), F.col(id_col).alias("ind"), record.alias("value"))
         out = msgs if out is None else out.unionByName(msgs)
     return out
 
