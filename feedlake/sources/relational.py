@@ -36,7 +36,9 @@ def read_in_slices(load: Callable[[], DataFrame], key: str, slices: int) -> Data
     """Read a table as the union of ``slices`` key ranges, each its own scan.
 
     Each range filter is pushed to the source, so every slice reads only its
-    own part of a key-ordered table and slices are read in parallel.
+    own part of a key-ordered table and slices are read in parallel. Each
+    slice is its own scan in the plan, so this suits tens of slices; for a
+    database use ``read_jdbc``, whose source splits the range itself.
     """
     base = load()
     lo, hi = base.agg(F.min(key), F.max(key)).first()

@@ -114,3 +114,17 @@ def test_slice_both_strategies_agree(spark, small_dir, monkeypatch):
     monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
     indexed = sorted(tuple(r) for r in st.slice_rows(spark, small_dir, offset=3, n=5).collect())
     assert top_k == indexed and [r[0] for r in top_k] == [3, 4, 5, 6, 7]
+
+
+@pytest.mark.parametrize("slices", [1, 2, 3, 7, 40])
+def test_slices_cover_every_row_once(spark, small_dir, slices):
+    from feedlake.sources.relational import read_in_slices, slice_predicates
+    from feedlake.tables import load
+
+    # Made-up keys including NULL and values outside the sampled bounds.
+    keys = spark.createDataFrame([(k,) for k in [None, -5, 0, 1, 2, 3, 10, 11, 99, 100]], "k bigint")
+    for lo, hi in [(0, 100), (1, 3), (5, 5)]:
+        counts = [keys.where(p).count() for p in slice_predicates("k", lo, hi, slices)]
+        assert sum(counts) == keys.count()
+    pins = read_in_slices(lambda: load(spark, small_dir, "pin_source"), "index", slices)
+    assert pins.count() == pins.select("index").distinct().count() == load(spark, small_dir, "pin_source").count()
