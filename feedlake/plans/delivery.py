@@ -125,59 +125,81 @@ def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def late_redeliveries(
-    spark: SparkSession, tables_dir: str, threshold_seconds: int = DEFAULT_LATE_THRESHOLD_SECONDS,
-    bucket_seconds: int = 3600,
+def match_sends(
+    records: DataFrame, sends: DataFrame, bucket_seconds: int = 3600
 ) -> DataFrame:
-    """Per demo topic: archived records matched to their latest earlier send, and how late they landed.
-
-    This is an as-of join on (topic, value) by time. So that a popular record
-    does not land in one task, both sides are split into hourly buckets: the
-    match inside a bucket comes from a window over that bucket alone, and
-    the latest send of all earlier buckets from a running maximum over the
-    per-bucket maxima, which hold one row per record text and bucket.
-    ``bucket_seconds`` (one hour by default) trades the size of the largest
+    """Attach to each archived record the time of its send: the latest send of the same
+    (topic, value) at or before the record's arrival.
+
+    ``records`` has ``topic``, ``value``, ``t`` (arrival) and any other
+    columns, which are kept; ``sends`` has ``topic``, ``value``, ``t``
+    (sent_at). Adds ``send_t`` (NULL when no send matches).
+
+    This is an as-of join. So that a popular record does not land in one
+    task, both sides are split into time buckets: the match inside a bucket
+    comes from a window over that bucket alone, and the latest send of all
+    earlier buckets from a running maximum over the per-bucket maxima, which
+    hold one row per record text and bucket. Texts are compared through
+    their 32-byte digests. ``bucket_seconds`` trades the size of the largest
     window partition against the length of the running maximum.
     """
-    receipts = _load(spark, tables_dir, "send_receipts")
-    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("t")) / bucket_seconds) * bucket_seconds)
-    # Record texts are matched through their 32-byte digests.
-    sends = receipts.where(F.col("target").startswith("demo.")).select(
-        F.col("target").alias("topic"), text_key(F.col("value")).alias("value"), F.col("sent_at").alias("t")
-    ).withColumn("bucket", hour)
-    records = A.record_files(_load(spark, tables_dir, "topic_messages")).where(
-        F.col("topic").startswith("demo.")
-    ).select("topic", text_key(F.col("value")).alias("value"), F.col("arrival_ts").alias("t")).withColumn("bucket", hour)
+    bucket = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("t")) / bucket_seconds) * bucket_seconds)
+    extra = [c for c in records.columns if c not in ("topic", "value", "t")]
+    recs = records.select("topic", text_key(F.col("value")).alias("_v"), "t", *extra).withColumn("_b", bucket)
+    snds = sends.select("topic", text_key(F.col("value")).alias("_v"), "t").withColumn("_b", bucket)
 
     # Inside a bucket: sends sort before records at the same instant, so a send at
     # the arrival time matches.
-    both = sends.withColumn("side", F.lit(0)).unionByName(records.withColumn("side", F.lit(1)))
-    upto = Window.partitionBy("topic", "value", "bucket").orderBy("t", "side").rowsBetween(
+    both = snds.withColumn("_side", F.lit(0)).unionByName(recs.withColumn("_side", F.lit(1)), allowMissingColumns=True)
+    upto = Window.partitionBy("topic", "_v", "_b").orderBy("t", "_side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    matched = both.withColumn("same_bucket", F.max(F.when(F.col("side") == 0, F.col("t"))).over(upto)).where(
-        F.col("side") == 1
+    matched = both.withColumn("_same", F.max(F.when(F.col("_side") == 0, F.col("t"))).over(upto)).where(
+        F.col("_side") == 1
     )
 
-    # Earlier buckets: per (topic, value) a running max over hourly maxima. Record
-    # buckets sort before the send bucket of the same hour, so they see only
-    # strictly earlier hours.
-    bucket_max = sends.groupBy("topic", "value", "bucket").agg(F.max("t").alias("m")).withColumn("kind", F.lit(1))
-    record_buckets = records.select("topic", "value", "bucket").distinct().select(
-        "topic", "value", "bucket", F.lit(None).cast("timestamp").alias("m"), F.lit(0).alias("kind")
+    # Earlier buckets: a running max over bucket maxima. Record buckets sort before
+    # the send bucket of the same time, so they see only strictly earlier buckets.
+    bucket_max = snds.groupBy("topic", "_v", "_b").agg(F.max("t").alias("_m")).withColumn("_kind", F.lit(1))
+    record_buckets = recs.select("topic", "_v", "_b").distinct().select(
+        "topic", "_v", "_b", F.lit(None).cast("timestamp").alias("_m"), F.lit(0).alias("_kind")
     )
-    before = Window.partitionBy("topic", "value").orderBy("bucket", "kind").rowsBetween(
+    before = Window.partitionBy("topic", "_v").orderBy("_b", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    carry = record_buckets.unionByName(bucket_max).withColumn("earlier", F.max("m").over(before)).where(
-        F.col("kind") == 0
-    ).select("topic", "value", "bucket", "earlier")
+    carry = record_buckets.unionByName(bucket_max).withColumn("_earlier", F.max("_m").over(before)).where(
+        F.col("_kind") == 0
+    ).select("topic", "_v", "_b", "_earlier")
+
+    joined = matched.join(carry, ["topic", "_v", "_b"], "left")
+    return joined.select(
+        "topic", "t", *extra, F.coalesce(F.col("_same"), F.col("_earlier")).alias("send_t")
+    )
+
+
+def _archived_and_sent(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    receipts = _load(spark, tables_dir, "send_receipts")
+    sends = receipts.where(F.col("target").startswith("demo.")).select(
+        F.col("target").alias("topic"), "value", F.col("sent_at").alias("t")
+    )
+    records = A.record_files(_load(spark, tables_dir, "topic_messages")).where(
+        F.col("topic").startswith("demo.")
+    ).select("topic", "value", F.col("arrival_ts").alias("t"), "partition")
+    return records, sends
+
+
+def _lag_seconds() -> Column:
+    return (F.unix_micros(F.col("t")) - F.unix_micros(F.col("send_t"))) / F.lit(1_000_000.0)
+
 
-    joined = matched.join(carry, ["topic", "value", "bucket"], "left")
-    send_t = F.coalesce(F.col("same_bucket"), F.col("earlier"))
-    lag = (F.unix_micros(F.col("t")) - F.unix_micros(send_t)) / F.lit(1_000_000.0)
-    with_lag = joined.select("topic", lag.alias("lag"))
-    return with_lag.groupBy("topic").agg(
+def late_redeliveries(
+    spark: SparkSession, tables_dir: str, threshold_seconds: int = DEFAULT_LATE_THRESHOLD_SECONDS,
+    bucket_seconds: int = 3600,
+) -> DataFrame:
+    """Per demo topic: archived records matched to their latest earlier send, and how late they landed."""
+    records, sends = _archived_and_sent(spark, tables_dir)
+    lags = match_sends(records, sends, bucket_seconds).select("topic", _lag_seconds().alias("lag"))
+    return lags.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lag").isNull()).alias("unmatched"),
         F.count_if(F.col("lag") > threshold_seconds).alias("late"),
@@ -185,6 +207,22 @@ def late_redeliveries(
     )
 
 
+def send_latency_by_partition(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per demo topic and archive partition: records, those matched to a send, and the
+    median and maximum delay in seconds from send to archive.
+
+    A partition whose delays stand out points at a slow archive task.
+    """
+    records, sends = _archived_and_sent(spark, tables_dir)
+    lags = match_sends(records, sends, bucket_seconds).select("topic", "partition", _lag_seconds().alias("lag"))
+    return lags.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("lag").alias("matched"),
+        F.median("lag").cast("double").alias("median_lag_seconds"),
+        F.max("lag").cast("double").alias("max_lag_seconds"),
+    )
+
+
 def shard_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream and shard: records, share of the stream's records and distinct partition keys."""
     recs = _load(spark, tables_dir, "stream_records")
