@@ -19,7 +19,13 @@ def _json_kind(v: Column, field: str) -> Column:
 
 
 def _entity_checks(entity: str) -> dict[str, Column]:
-    """Per-row shape checks of a value against the entity's declared record fields."""
+    """Per-row shape checks of a value against the entity's declared record fields.
+
+    Three reads of each value, each shared by all checks of a row: its
+    top-level keys (presence and extra fields), a typed ``from_json``
+    (numeric fields of the wrong JSON type come out NULL) and a variant parse
+    (the JSON type of text fields, which ``from_json`` would turn into text).
+    """
     schema = RECORD_SCHEMAS[entity]
     declared = [f.name for f in schema.fields]
     value = F.col("value")
@@ -41,6 +47,7 @@ def _entity_checks(entity: str) -> dict[str, Column]:
         wrong.append(bad)
     extra = F.size(F.array_except(keys, F.array(*[F.lit(n) for n in declared]))) > 0
     return {
+        "typed": typed,
         "missing": F.greatest(*[m.cast("int") for m in missing]) > 0,
         "bad_fields": sum((w.cast("int") for w in wrong), F.lit(0)),
         "extra": extra,
@@ -53,7 +60,7 @@ def decode_entity_messages(messages: DataFrame, entity: str) -> DataFrame:
     checks = _entity_checks(entity)
     id_field = ID_FIELDS[entity]
     is_rec = is_json_object(F.col("value"))
-    rec_id = F.from_json(F.col("value"), T.StructType([T.StructField(id_field, T.LongType())])).getField(id_field)
+    rec_id = checks["typed"].getField(id_field)
     return messages.select(
         "file_path",
         F.lit(entity).alias("entity"),
