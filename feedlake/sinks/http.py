@@ -19,6 +19,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
@@ -69,16 +70,24 @@ def _call(transport: Transport, method: str, path: str, body: str, content_type:
     return status, response
 
 
-def _send_each(transport: Transport, method: str, content_type: str, path_of):
+DEFAULT_CONCURRENCY = 8
+
+
+def _send_each(transport: Transport, method: str, content_type: str, path_of, concurrency: int = DEFAULT_CONCURRENCY):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for target, key, value, body in zip(pdf["target"], pdf["key"], pdf["value"], pdf["body"]):
-                status, response = _call(transport, method, path_of(target), body, content_type)
-                out.append((target, key, value, status, response, _now()))
-            yield pd.DataFrame(out, columns=["target", "key", "value", "status", "response", "sent_at"]).astype(
-                {"status": "Int32"}
-            )
+        # One pool per task: up to ``concurrency`` requests in flight, receipts in input order.
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                def send(item):
+                    target, key, value, body = item
+                    status, response = _call(transport, method, path_of(target), body, content_type)
+                    return target, key, value, status, response, _now()
+
+                items = zip(pdf["target"], pdf["key"], pdf["value"], pdf["body"])
+                out = list(pool.map(send, items))
+                yield pd.DataFrame(out, columns=["target", "key", "value", "status", "response", "sent_at"]).astype(
+                    {"status": "Int32"}
+                )
     return fn
 
 
@@ -87,30 +96,38 @@ def _write_receipts(receipts: DataFrame, out_dir: str) -> DataFrame:
     return receipts.sparkSession.read.parquet(out_dir)
 
 
-def publish_topics(messages: DataFrame, transport: Transport, out_dir: str) -> DataFrame:
+def publish_topics(
+    messages: DataFrame, transport: Transport, out_dir: str, concurrency: int = DEFAULT_CONCURRENCY
+) -> DataFrame:
     """POST each message (``topic``, ``value``) to ``/topics/<topic>`` as one topic envelope.
 
-    Returns the receipts table written to ``out_dir``.
+    Each task keeps up to ``concurrency`` requests in flight. Returns the
+    receipts table written to ``out_dir``.
     """
     ship_package(messages.sparkSession)
     requests = messages.select(
         F.col("topic").alias("target"), F.lit(None).cast("string").alias("key"), "value",
         topic_envelope(F.col("value")).alias("body"),
     )
-    sent = requests.mapInPandas(_send_each(transport, "POST", TOPIC_CONTENT_TYPE, lambda t: f"/topics/{t}"), RECEIPT_SCHEMA)
+    sender = _send_each(transport, "POST", TOPIC_CONTENT_TYPE, lambda t: f"/topics/{t}", concurrency)
+    sent = requests.mapInPandas(sender, RECEIPT_SCHEMA)
     return _write_receipts(sent, out_dir)
 
 
-def put_records_singly(records: DataFrame, transport: Transport, out_dir: str) -> DataFrame:
-    """PUT each record (``stream_name``, ``partition_key``, ``value``) to ``/streams/<name>/record``."""
+def put_records_singly(
+    records: DataFrame, transport: Transport, out_dir: str, concurrency: int = DEFAULT_CONCURRENCY
+) -> DataFrame:
+    """PUT each record (``stream_name``, ``partition_key``, ``value``) to ``/streams/<name>/record``.
+
+    Each task keeps up to ``concurrency`` requests in flight.
+    """
     ship_package(records.sparkSession)
     requests = records.select(
         F.col("stream_name").alias("target"), F.col("partition_key").alias("key"), "value",
         put_record_request(F.col("stream_name"), F.col("value"), F.col("partition_key")).alias("body"),
     )
-    sent = requests.mapInPandas(
-        _send_each(transport, "PUT", STREAM_CONTENT_TYPE, lambda s: f"/streams/{s}/record"), RECEIPT_SCHEMA
-    )
+    sender = _send_each(transport, "PUT", STREAM_CONTENT_TYPE, lambda s: f"/streams/{s}/record", concurrency)
+    sent = requests.mapInPandas(sender, RECEIPT_SCHEMA)
     return _write_receipts(sent, out_dir)
 
 

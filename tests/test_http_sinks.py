@@ -47,3 +47,23 @@ def test_put_records_single_and_batched(spark):
     assert sorted(json.loads(r.response)["SequenceNumber"] for r in batched) == ["0", "0", "0", "1", "1"]
     too_big = http.put_records_batched(recs.coalesce(1), _transport(), tempfile.mkdtemp() + "/c", max_records=5).collect()
     assert len(too_big) == 5 and {r.status for r in too_big} == {400}
+
+
+def test_concurrent_sends_keep_order_and_overlap(spark):
+    import threading
+    import time
+
+    def slow_transport():
+        class Slow:
+            def __call__(self, method, path, body, content_type):
+                time.sleep(0.1)
+                return 200, json.dumps({"thread": threading.get_ident()})
+        return Slow()
+
+    msgs = spark.createDataFrame([("demo.pin", json.dumps({"index": i})) for i in range(40)], "topic string, value string").coalesce(1)
+    start = time.perf_counter()
+    rows = http.publish_topics(msgs, slow_transport(), tempfile.mkdtemp() + "/r", concurrency=8).collect()
+    elapsed = time.perf_counter() - start
+    assert [json.loads(r.value)["index"] for r in rows] == list(range(40))
+    assert len({json.loads(r.response)["thread"] for r in rows}) > 1
+    assert elapsed < 40 * 0.1 * 0.75
