@@ -13,11 +13,11 @@ each run writes a new version folder holding the merged table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake.operators.clean import CLEANERS, clean_pin
-from feedlake.schemas import CLEAN_PIN_COLUMNS, RECORD_SCHEMAS
+from feedlake.schemas import CLEAN_PIN_COLUMNS, ID_FIELDS, RECORD_SCHEMAS
+from feedlake.functions import is_json_object
 from feedlake.commits import commit_write, committed_folders, read_committed, read_latest
 from feedlake.session import job_dir, use_utc
 from feedlake.sources import archive as A
@@ -33,16 +33,15 @@ def refresh_entity(messages: DataFrame, entity: str, out_root: str, prefix: str
     Returns the counts of record files read, rows written and rows quarantined.
     """
     topic = A.topic_name(entity, prefix)
-    # Both outputs come from one parse of the topic: kept on executors (spilling
-    # to disk) for the two writes, and recomputed from the archive if lost.
-    parsed = A.parse_records(A.read_topic(messages, topic), entity).persist(StorageLevel.MEMORY_AND_DISK)
+    topic_rows = A.read_topic(messages, topic)
+    parsed = A.parse_records(topic_rows, entity)
     fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
-    records = A.rows_where(parsed, "is_record", fields)
-    clean = CLEANERS[entity](records)
-    bad = A.rows_where(parsed.withColumn("_bad", ~F.col("is_record")), "_bad", ["file_path", "topic", "value"])
+    clean = CLEANERS[entity](A.rows_where(parsed, "is_record", fields))
+    # The quarantine pass only needs to know which values are not one JSON object;
+    # the key tokenizer answers that without building rows, and nothing is cached.
+    bad = topic_rows.where(~is_json_object(F.col("value"))).select("file_path", "topic", "value")
     table = commit_write(clean, f"{out_root}/{ENTITY_TABLES[entity]}")
     quarantine = commit_write(bad, f"{out_root}/quarantine", label=entity)
-    parsed.unpersist()
     spark = messages.sparkSession
     written = spark.read.parquet(table).count()
     quarantined = spark.read.parquet(quarantine).count()
@@ -111,16 +110,15 @@ def refresh_from_files(
     rows = []
     for entity, raw in read_entities(spark, archive_root, topics, partitions).items():
         fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
-        # One parse feeds both outputs; Spark also requires the parsed rows to be
-        # kept before querying the corrupt-record column on its own.
-        df = raw.withColumn("file_path", F.col("_metadata.file_path")).persist(StorageLevel.MEMORY_AND_DISK)
-        good = df.where(F.col("_corrupt_record").isNull()).select(*fields)
-        bad = df.where(F.col("_corrupt_record").isNotNull()).select(
-            "file_path", F.lit(A.topic_name(entity)).alias("topic"), F.col("_corrupt_record").alias("value")
+        good = raw.where(F.col("_corrupt_record").isNull()).select(*fields)
+        # Spark will not read the corrupt-record column alone from raw files; the
+        # quarantine also keeps the id where it could be read.
+        bad = raw.where(F.col("_corrupt_record").isNotNull()).select(
+            F.col("_metadata.file_path").alias("file_path"), F.lit(A.topic_name(entity)).alias("topic"),
+            F.col("_corrupt_record").alias("value"), F.col(ID_FIELDS[entity]).alias("record_id"),
         )
         table = commit_write(CLEANERS[entity](good), f"{out_root}/{ENTITY_TABLES[entity]}")
         quarantine = commit_write(bad, f"{out_root}/quarantine", label=entity)
-        df.unpersist()
         written, quarantined = spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()
         rows.append((entity, written + quarantined, written, quarantined))
     schema = "entity string, files_read bigint, rows_written bigint, rows_quarantined bigint"
