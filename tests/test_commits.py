@@ -48,3 +48,11 @@ def test_size_shuffles(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_command_line_report(spark, small_dir):
+    from feedlake.__main__ import find_plan, main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/by-country"
+    assert main(["report", "popular_category_by_country", "--tables", small_dir, "--out", out]) == 0
+    assert read_latest(spark, out).count() == find_plan("popular_category_by_country")(spark, small_dir).count()
