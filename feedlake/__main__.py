@@ -1,8 +1,8 @@
-"""Command line: run a feedlake job with ``spark-submit`` or ``python -m feedlake``.
+"""Command line: run a feedlake job with ``spark-submit feedlake/__main__.py`` or ``python -m feedlake``.
 
 Examples::
 
-    spark-submit --py-files feedlake.zip -m feedlake daily-refresh --tables s3://b/feed/tables --out s3://b/feed/clean
+    spark-submit --py-files feedlake.zip feedlake/__main__.py daily-refresh --tables s3://b/feed/tables --out s3://b/feed/clean
     python -m feedlake report popular_category_by_country --tables /data/feed --out /data/reports/by-country
     python -m feedlake stream-refresh --archive s3://b/feed/archive --out s3://b/feed/clean --checkpoint s3://b/feed/ckpt
 
