@@ -223,6 +223,32 @@ def send_latency_by_partition(spark: SparkSession, tables_dir: str, bucket_secon
     )
 
 
+def stream_latency_by_shard(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per stream and shard: records, those matched to an accepted send, and the median
+    and maximum delay in seconds from the send to the record's arrival in the stream.
+
+    Stream bodies are decoded from base64 and matched to the latest successful
+    send of the same text at or before their arrival (``match_sends``).
+    """
+    receipts = _load(spark, tables_dir, "send_receipts")
+    sends = receipts.where(F.col("target").startswith(STREAM_PREFIX) & succeeded(F.col("status"))).select(
+        F.col("target").alias("topic"), "value", F.col("sent_at").alias("t")
+    )
+    records = _load(spark, tables_dir, "stream_records").select(
+        F.col("stream_name").alias("topic"), decode_base64_text(F.col("data")).alias("value"),
+        F.col("approximate_arrival_ts").alias("t"), "shard_id",
+    )
+    lags = match_sends(records, sends, bucket_seconds).select(
+        F.col("topic").alias("stream_name"), "shard_id", _lag_seconds().alias("lag")
+    )
+    return lags.groupBy("stream_name", "shard_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("lag").alias("matched"),
+        F.median("lag").cast("double").alias("median_lag_seconds"),
+        F.max("lag").cast("double").alias("max_lag_seconds"),
+    )
+
+
 def shard_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream and shard: records, share of the stream's records and distinct partition keys."""
     recs = _load(spark, tables_dir, "stream_records")
