@@ -249,6 +249,54 @@ def stream_latency_by_shard(spark: SparkSession, tables_dir: str, bucket_seconds
     )
 
 
+def _reverse_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("t", F.timestamp_micros(-F.unix_micros(F.col("t"))))
+
+
+def retry_effectiveness(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per target: failed sends, how many a later successful send of the same record made
+    good, that share, and the median time to recovery in seconds.
+
+    A failure's recovery is the earliest success with the same target and
+    record text at or after it (keys compared when both are set). That is an
+    as-of match forward in time, so ``match_sends`` runs on reversed time:
+    once by target for unkeyed failures (any success) and for keyed ones
+    against unkeyed successes, and once by target and key for keyed ones.
+    """
+    receipts = _load(spark, tables_dir, "send_receipts")
+    ok = receipts.where(succeeded(F.col("status")))
+    failed = receipts.where(~succeeded(F.col("status"))).select(
+        "send_id", "target", "key", "value", F.col("sent_at").alias("t")
+    )
+    by_key = F.concat_ws("\u0000", F.col("target"), F.col("key"))
+
+    def successes(df, topic):
+        return _reverse_time(df.select(topic.alias("topic"), "value", F.col("sent_at").alias("t")))
+
+    def failures(df, topic):
+        return _reverse_time(df.select(topic.alias("topic"), "value", "t", "send_id", F.col("target").alias("_target"), F.col("t").alias("failed_at")))
+
+    unkeyed_f, keyed_f = failed.where(F.col("key").isNull()), failed.where(F.col("key").isNotNull())
+    matches = [
+        match_sends(failures(unkeyed_f, F.col("target")), successes(ok, F.col("target")), bucket_seconds),
+        match_sends(failures(keyed_f, F.col("target")), successes(ok.where(F.col("key").isNull()), F.col("target")), bucket_seconds),
+        match_sends(failures(keyed_f, by_key), successes(ok.where(F.col("key").isNotNull()), by_key), bucket_seconds),
+    ]
+    found = matches[0]
+    for m in matches[1:]:
+        found = found.unionByName(m)
+    # send_t is a reversed time: the earliest real success is the largest reversed one.
+    per_failure = found.groupBy("send_id", "_target", "failed_at").agg(F.max("send_t").alias("_rev"))
+    recovery = (-F.unix_micros(F.col("_rev")) - F.unix_micros(F.col("failed_at"))) / F.lit(1_000_000.0)
+    per_failure = per_failure.select(F.col("_target").alias("target"), recovery.alias("recovery_seconds"))
+    return per_failure.groupBy("target").agg(
+        F.count(F.lit(1)).alias("failed"),
+        F.count("recovery_seconds").alias("recovered"),
+        (F.count("recovery_seconds") / F.count(F.lit(1))).alias("recovered_share"),
+        F.median("recovery_seconds").cast("double").alias("median_recovery_seconds"),
+    )
+
+
 def shard_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream and shard: records, share of the stream's records and distinct partition keys."""
     recs = _load(spark, tables_dir, "stream_records")
