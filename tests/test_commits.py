@@ -56,3 +56,16 @@ def test_command_line_report(spark, small_dir):
     out = tempfile.mkdtemp(prefix="cli-") + "/by-country"
     assert main(["report", "popular_category_by_country", "--tables", small_dir, "--out", out]) == 0
     assert read_latest(spark, out).count() == find_plan("popular_category_by_country")(spark, small_dir).count()
+
+
+def test_command_line_daily_refresh_and_merge(spark, small_dir):
+    from feedlake.__main__ import main
+    from feedlake.plans.refresh import read_clean_table, read_merged
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["daily-refresh", "--tables", small_dir, "--out", out]) == 0
+    assert read_clean_table(spark, out, "pin").count() > 0
+    target = tempfile.mkdtemp(prefix="cli-") + "/pins"
+    assert main(["merge-pins", "--tables", small_dir, "--target", target]) == 0
+    merged = read_merged(spark, target)
+    assert merged.count() == merged.select("ind").distinct().count() > 0
