@@ -49,5 +49,6 @@ def components(links: DataFrame, space: Workspace) -> DataFrame:
         current = following
         now = current.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == state:
-            return current.select("node", F.col("other").alias("component"))
+            roots = current.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+            return current.select("node", F.col("other").alias("component")).unionByName(roots)
         state = now

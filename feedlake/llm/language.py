@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,28 +146,31 @@ def _has_letter(data: np.ndarray) -> bool:
     return any(c.isalpha() for c in data.tobytes().decode("utf-8", "replace"))
 
 
+def _judged(model: LanguageModel | None, texts: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+    """Language, score and rejection of every text."""
+    names, scores, rejected = [], [], []
+    for block in th.text_blocks(texts):
+        for low, high in zip(block.offsets[:-1], block.offsets[1:]):
+            data = block.data[low:high]
+            if model is None or not _has_letter(data):
+                names.append(UNKNOWN)
+                scores.append(0.0)
+                rejected.append(True)
+                continue
+            chances = _softmax(model.sharpness * (subword_histogram(data) @ model.scores + model.bias))
+            best = int(chances.argmax())
+            names.append(model.languages[best])
+            scores.append(float(chances[best]))
+            rejected.append(scores[-1] < model.reject_below)
+    return names, scores, rejected
+
+
 def _predict(model: LanguageModel | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores, rejected = [], [], []
-            for block in th.text_blocks(batch.column(1)):
-                for low, high in zip(block.offsets[:-1], block.offsets[1:]):
-                    data = block.data[low:high]
-                    if model is None or not _has_letter(data):
-                        names.append(UNKNOWN)
-                        scores.append(0.0)
-                        rejected.append(True)
-                        continue
-                    chances = _softmax(model.sharpness * (subword_histogram(data) @ model.scores + model.bias))
-                    best = int(chances.argmax())
-                    names.append(model.languages[best])
-                    scores.append(float(chances[best]))
-                    rejected.append(scores[-1] < model.reject_below)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, type=pa.string()), pa.array(scores, type=pa.float64()),
-                 pa.array(rejected, type=pa.bool_())],
-                names=["id", "lang_pred", "score", "rejected"],
-            )
+            names, scores, rejected = _judged(model, batch.column(1))
+            columns = [pa.array(names, type=pa.string()), pa.array(scores, type=pa.float64()), pa.array(rejected, type=pa.bool_())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["id", "lang_pred", "score", "rejected"])
 
     return run
 
@@ -193,3 +197,23 @@ def languages_of(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Train on the labelled part of a table and predict the language of all of it."""
     model = train_language_model(documents, id_col, text_col, lang_col)
     return predict_language(documents, model, id_col, text_col).select(id_col, held_out(id_col).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def in_known_languages(documents: DataFrame, model: LanguageModel | None, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows whose text the model does not reject, with missing languages filled in.
+
+    All columns stay. Without a model nothing can be rejected, so every row stays.
+    """
+    if model is None:
+        return documents
+    ship_package(documents.sparkSession)
+    text_at, lang_at = documents.columns.index(text_col), documents.columns.index(lang_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _, rejected = _judged(model, batch.column(text_at))
+            columns = batch.columns
+            columns[lang_at] = pc.coalesce(columns[lang_at], pa.array(names, type=columns[lang_at].type))
+            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names).filter(pc.invert(pa.array(rejected, type=pa.bool_())))
+
+    return documents.mapInArrow(run, documents.schema)
