@@ -217,7 +217,8 @@ def near_vectors(
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))
     usable = space.keep(
         rows.where("id is not null and label is not null and vector is not null")
-        .mapInArrow(_usable, "id long, label string, unit binary, codes array<long>"),
+        .mapInArrow(_usable, "id long, label string, unit binary, codes array<long>")
+        .withColumn("label", F.concat_ws(":", F.octet_length("unit"), "label")),
         "unit-vectors",
     )
     same = F.sha2(F.concat(F.col("unit"), F.col("label").cast("binary")), 256)

@@ -208,7 +208,8 @@ def page_records(records: DataFrame) -> DataFrame:
     page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     rows = records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
     full = rows.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
-    return rows.join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+    revisits = rows.where("refers_to is not null").join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
         "page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
         F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to",
     )
+    return rows.where("refers_to is null").unionByName(revisits)
