@@ -1,32 +1,13 @@
-import math
 import os
-import tempfile
-from datetime import datetime, timezone
 
-import duckdb
 import pytest
-from pyspark.sql import SparkSession
 
-TABLES = ["pin_source", "geo_source", "user_source", "topic_messages", "stream_records", "put_batches", "send_receipts"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from table_checks import data_dir, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="feedlake-test-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("feedlake-tests")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    session = local_session()
     yield session
     session.stop()
 
@@ -39,45 +20,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(timezone.utc).replace(tzinfo=None)
-        return ("ts", v.isoformat())
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("f", round(v, 9))
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
-    return ("v", v)
-
-
-def normalise(rows):
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
-
-
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def assert_same(spark_df, con, sql):
-    got = normalise(spark_rows(spark_df))
-    want = normalise(con.execute(sql).fetchall())
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"

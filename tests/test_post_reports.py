@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from feedlake.plans import posts
 from feedlake.plans.sql import load_sql
 

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from feedlake.plans import refresh
 from feedlake.plans.sql import load_sql
 from feedlake.tables import load

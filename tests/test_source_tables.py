@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from conftest import assert_same, duck
+from table_checks import assert_same, duck
 from feedlake.plans import source_tables as st
 from feedlake.plans.sql import load_sql
 
