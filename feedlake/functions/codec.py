@@ -11,9 +11,19 @@ from pyspark.sql import Column, functions as F
 BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
+# JSON as producers must write it: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(col: Column) -> Column:
-    """True when the text is one JSON object (valid JSON whose top level is an object)."""
-    return F.coalesce(F.json_object_keys(col).isNotNull() & col.rlike(r"\}\s*$"), F.lit(False))
+    """True when the text is exactly one valid JSON object, with nothing before or after it.
+
+    The text is read as the first element of an array with a second one behind
+    it: text that ends early, goes on or closes the array itself gives another
+    number of elements, or none.
+    """
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit(",0]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(elements) == 2) & col.rlike(r"^\s*\{"), F.lit(False))
 
 
 def json_string(col: Column) -> Column:
@@ -50,3 +60,8 @@ def text_key(col: Column) -> Column:
 def record_json(*cols: Column) -> Column:
     """One JSON object of the given (named) columns; NULL fields are written as null."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+
+
+def variant_text(v: Column) -> Column:
+    """The text of a variant when it holds a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))

@@ -49,11 +49,13 @@ def intended_count(col: Column) -> Column:
     """
     text = F.replace(strip_ws(col), F.lit(","), F.lit(""))
     valid = text.rlike(r"^(\d+\.?\d*|\.\d+)[kKmM]?$")
-    integer_part = F.regexp_extract(text, r"^(\d*)", 1)
+    integer_part = F.regexp_extract(text, r"^0*(\d*)", 1)
     fraction = F.regexp_extract(text, r"^\d*\.(\d{0,6})", 1)
     suffix = F.lower(F.regexp_extract(text, r"([kKmM])$", 1))
     whole = F.when(integer_part == "", F.lit("0")).otherwise(integer_part)
-    number = F.concat(whole, F.lit("."), fraction, F.lit("0")).try_cast("decimal(38,7)")
+    # More than ten digits are above the limit whatever the suffix.
+    digits = F.concat(F.when(F.length(whole) <= 10, whole), F.lit("."), fraction, F.lit("0"))
+    number = digits.try_cast("decimal(17,7)")
     multiplier = F.when(suffix == "k", F.lit(1000)).when(suffix == "m", F.lit(1000000)).otherwise(F.lit(1))
     scaled = F.floor(number * multiplier)
     return F.when(valid & (scaled <= INT_MAX), scaled.cast("int"))

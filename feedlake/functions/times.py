@@ -7,7 +7,7 @@ UTC, and an explicit ``+HH:MM`` offset is applied arithmetically.
 from pyspark.sql import Column, functions as F
 
 # YYYY-MM-DD, optionally THH:MM:SS with up to six fraction digits and a +HH:MM / -HH:MM offset.
-ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(([+-])(\d{2}):(\d{2}))?)?$"
+ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(T(\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(([+-])(\d{2}):(\d{2}))?)?\z"
 
 
 def parse_iso_timestamp(col: Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from feedlake.functions import decode_base64_text, is_json_object
-from feedlake.operators.messages import parse_batch, variant_text
+from feedlake.functions.codec import STRICT_JSON
+from feedlake.operators.messages import batch_item, parse_batch
 from feedlake.schemas import ID_FIELDS, RECORD_SCHEMAS
 
 
@@ -31,7 +32,7 @@ def _entity_checks(entity: str) -> dict[str, Column]:
     value = F.col("value")
     keys = F.json_object_keys(value)
     variant = F.try_parse_json(value)
-    typed = F.from_json(value, schema)
+    typed = F.from_json(value, schema, STRICT_JSON)
     missing, wrong = [], []
     for f in schema.fields:
         present = F.array_contains(keys, f.name)
@@ -54,18 +55,15 @@ def _entity_checks(entity: str) -> dict[str, Column]:
     }
 
 
-def decode_entity_messages(messages: DataFrame, entity: str) -> DataFrame:
-    """Per message: whether it is a record, its id, how many fields have the wrong
-    JSON type, and the raw value when it is not a record."""
+def decoding(entity: str) -> Column:
+    """What a message holds: whether it is a record, its id, how many fields have the
+    wrong JSON type, and the raw value when it is not a record."""
     checks = _entity_checks(entity)
-    id_field = ID_FIELDS[entity]
     is_rec = is_json_object(F.col("value"))
-    rec_id = checks["typed"].getField(id_field)
-    return messages.select(
-        "file_path",
+    return F.struct(
         F.lit(entity).alias("entity"),
         is_rec.alias("is_record"),
-        F.when(is_rec, rec_id).alias("ind"),
+        F.when(is_rec, checks["typed"].getField(ID_FIELDS[entity])).alias("ind"),
         F.when(is_rec, checks["bad_fields"]).cast("int").alias("bad_fields"),
         F.when(~is_rec, F.col("value")).alias("corrupt_value"),
     )
@@ -111,8 +109,8 @@ def explode_batches(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
         "request_id",
         F.col("position").cast("int").alias("position"),
         "stream_name",
-        variant_text(F.col("_item.data")).alias("data"),
-        variant_text(F.col("_item.partition-key")).alias("partition_key"),
+        batch_item(F.col("_item"))[0].alias("data"),
+        batch_item(F.col("_item"))[1].alias("partition_key"),
     )
     quarantine = parsed.where(F.col("_records").isNull()).select(
         "request_id", "stream_name", "body", F.lit("no_records_array").alias("reason")

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from feedlake.functions import base64_text, decode_base64_text, is_json_object, iso_timestamp, json_string, record_json
+from feedlake.functions import base64_text, decode_base64_text, is_json_object, iso_timestamp, json_string, record_json, variant_text
 
 STREAM_PREFIX = "streaming-"
 DEFAULT_PARTITIONS = 5
@@ -69,12 +69,7 @@ def put_record_request(stream: Column, value: Column, key: Column) -> Column:
     return record_json(stream.alias("StreamName"), base64_text(value).alias("Data"), key.alias("PartitionKey"))
 
 
-BATCH_SCHEMA = "struct<records: array<struct<data: variant, `partition-key`: variant>>>"
-
-
-def variant_text(v: Column) -> Column:
-    """The text of a variant when it holds a JSON string, else NULL."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+BATCH_SCHEMA = "struct<records: array<variant>>"
 
 
 def parse_batch(body: Column) -> Column:
@@ -82,11 +77,16 @@ def parse_batch(body: Column) -> Column:
     return F.when(is_json_object(body), F.from_json(body, BATCH_SCHEMA).getField("records"))
 
 
+def batch_item(item: Column) -> tuple[Column, Column]:
+    """The data and partition key of one item of a bulk request; NULL where it has no such text."""
+    return tuple(variant_text(F.variant_get(item, f'$["{name}"]', "variant")) for name in ("data", "partition-key"))
+
+
 def put_records_request(stream: Column, records: Column) -> Column:
     """``{"StreamName": S, "Records": [{"Data": base64(data), "PartitionKey": K}, ...]}``, order kept."""
     items = F.transform(records, lambda e: F.struct(
-        base64_text(variant_text(e["data"])).alias("Data"),
-        variant_text(e["partition-key"]).alias("PartitionKey"),
+        base64_text(batch_item(e)[0]).alias("Data"),
+        batch_item(e)[1].alias("PartitionKey"),
     ))
     return record_json(stream.alias("StreamName"), items.alias("Records"))
 

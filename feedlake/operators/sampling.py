@@ -5,7 +5,9 @@ range-partitioned and sorted within each partition, each row takes its
 index inside the partition from ``monotonically_increasing_id``, and a
 running total of the per-partition counts (one small row per partition)
 turns that into a global zero-based position. Only the id column is
-shuffled.
+shuffled. The numbered ids are stored before they are counted: range bounds
+are sampled on each run, so computing them twice could number rows by one set
+of ranges and count them by another.
 
 Draw ``i`` takes position ``(first 15 hex digits of md5('<seed>:<i>')) mod m``:
 it depends only on the seed and ``i``, never on partitioning, and the same
@@ -16,15 +18,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from feedlake.session import job_dir
+
 DEFAULT_SEED = 100
-# Largest offset the original producer drew from (offsets 0 to 11000).
-PRODUCER_MAX_OFFSET = 11000
 _LOCAL_BITS = 33
 
 
 ROWS_PER_RANGE = 5_000_000
 
 
+def numbered_ids(df: DataFrame, id_col: str, ranges: int) -> DataFrame:
+    """Ids in sorted ranges: ``(_id, _part, _local)``, with each id's range and its place there."""
+    mid = F.col("_mid")
+    return (
+        df.select(F.col(id_col).alias("_id"))
+        .repartitionByRange(ranges, "_id")
+        .sortWithinPartitions("_id")
+        .select("_id", F.monotonically_increasing_id().alias("_mid"))
+        .select(
+            "_id",
+            F.shiftright(mid, _LOCAL_BITS).alias("_part"),
+            (mid - F.shiftleft(F.shiftright(mid, _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
+        )
+    )
+
+
 def positions(df: DataFrame, id_col: str, num_partitions: int | None = None, rows: int | None = None) -> DataFrame:
     """``(id, position)``: the zero-based rank of each row by unique ``id_col`` ascending.
 
@@ -32,18 +50,8 @@ def positions(df: DataFrame, id_col: str, num_partitions: int | None = None, row
     for about five million ids per range (given ``rows``), and never fewer
     than the cluster's default parallelism.
     """
-    ids = df.select(F.col(id_col).alias("_id"))
-    n = num_partitions or max(1, ids.sparkSession.sparkContext.defaultParallelism, -(-(rows or 0) // ROWS_PER_RANGE))
-    numbered = (
-        ids.repartitionByRange(n, "_id")
-        .sortWithinPartitions("_id")
-        .select("_id", F.monotonically_increasing_id().alias("_mid"))
-        .select(
-            "_id",
-            F.shiftright(F.col("_mid"), _LOCAL_BITS).alias("_part"),
-            (F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _LOCAL_BITS), _LOCAL_BITS)).alias("_local"),
-        )
-    )
+    n = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism, -(-(rows or 0) // ROWS_PER_RANGE))
+    numbered = _stored(numbered_ids(df, id_col, n))
     # One row per range partition: bounded by the partition count, so it is broadcast.
     starts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
         "_part",
@@ -54,6 +62,12 @@ def positions(df: DataFrame, id_col: str, num_partitions: int | None = None, row
     )
 
 
+def _stored(index: DataFrame) -> DataFrame:
+    path = job_dir(index.sparkSession, "positions")
+    index.write.parquet(path)
+    return index.sparkSession.read.schema(index.schema).parquet(path)
+
+
 def draw_positions(spark: SparkSession, n: int, m: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``(draw, position)`` for draws ``0..n-1`` over ``m`` rows."""
     if m <= 0:
@@ -71,49 +85,15 @@ def sample_span(counts: list[int], max_offset: int | None) -> int:
     return m
 
 
-# Up to this many leading rows, an offset lookup is a bounded top-k per task.
-TOP_K_LIMIT = 100_000
-
-
 def slice_rows(df: DataFrame, id_col: str, offset: int, n: int = 1) -> DataFrame:
     """Rows at zero-based positions ``offset .. offset+n-1`` by ``id_col``, plus ``position``.
 
-    Past the end there are fewer rows, possibly none. When ``offset + n`` is
-    small, each task keeps only its ``offset + n`` smallest ids (Spark's
-    take-ordered plan) and no table-wide shuffle runs; beyond that, positions
-    come from the range-partitioned id index.
+    Past the end there are fewer rows, possibly none.
     """
     if offset < 0 or n <= 0:
         return df.limit(0).select(F.lit(None).cast("bigint").alias("position"), *df.columns)
-    if offset + n <= TOP_K_LIMIT:
-        ids = df.select(F.col(id_col).alias("_id")).orderBy("_id").limit(offset + n)
-        ranked = ids.select("_id", (F.row_number().over(Window.orderBy("_id")) - 1).alias("position"))
-        wanted = ranked.where(F.col("position") >= offset).select(F.col("_id").alias(id_col), "position")
-    else:
-        wanted = positions(df, id_col).where(F.col("position").between(offset, offset + n - 1))
-    # ``wanted`` holds at most ``n`` rows: broadcast it when that bound is small.
-    return _broadcast_if_small(wanted, n).join(df, id_col).select("position", *df.columns)
-
-
-def _broadcast_if_small(df: DataFrame, rows: int, limit: int = 1_000_000) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
-def sample_ids(df: DataFrame, id_col: str, n: int, m: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``(draw, id)`` for ``n`` seeded draws with replacement among the first ``m`` ids."""
-    spark = df.sparkSession
-    draws = draw_positions(spark, n, m, seed)
-    pos = positions(df, id_col, rows=m).where(F.col("position") < m)
-    return draws.join(pos, "position").select("draw", F.col(id_col))
-
-
-def rows_for_draws(df: DataFrame, id_col: str, draws: DataFrame, n: int) -> DataFrame:
-    """Attach full source rows to ``(draw, id)`` pairs.
-
-    The draw side holds ``n`` rows; it is broadcast only when ``n`` is small
-    enough, otherwise both sides are shuffled on the id.
-    """
-    return _broadcast_if_small(draws, n).join(df, id_col)
+    wanted = positions(df, id_col, rows=df.count()).where(F.col("position").between(offset, offset + n - 1))
+    return wanted.join(df, id_col).select("position", *df.columns)
 
 
 def sample_rows(
@@ -127,7 +107,7 @@ def sample_rows(
     m = sample_span([total], max_offset)
     draws = draw_positions(df.sparkSession, n, m, seed)
     picked = draws.join(positions(df, id_col, rows=total).where(F.col("position") < m), "position").select("draw", id_col)
-    return rows_for_draws(df, id_col, picked, n).select("draw", *df.columns)
+    return picked.join(df, id_col).select("draw", *df.columns)
 
 
 def aligned_sample(
@@ -152,5 +132,5 @@ def aligned_sample(
     rows = {}
     for name, (df, id_col) in tables.items():
         picked = draws.select("draw", F.col(f"{name}_id").alias(id_col))
-        rows[name] = rows_for_draws(df, id_col, picked, n).select("draw", *df.columns)
+        rows[name] = picked.join(df, id_col).select("draw", *df.columns)
     return draws, rows

@@ -27,6 +27,9 @@ from feedlake.sources import archive as A
 from feedlake.tables import load
 
 DEFAULT_LATE_THRESHOLD_SECONDS = 3600
+# Median delays come from sketches of bounded size: their rank is off by at most 1/10,000
+# of the rows, and of two middle values they give the smaller.
+MEDIAN_ACCURACY = 10_000
 
 
 def _load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -218,7 +221,7 @@ def send_latency_by_partition(spark: SparkSession, tables_dir: str, bucket_secon
     return lags.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("lag").alias("matched"),
-        F.median("lag").cast("double").alias("median_lag_seconds"),
+        F.percentile_approx("lag", 0.5, MEDIAN_ACCURACY).cast("double").alias("median_lag_seconds"),
         F.max("lag").cast("double").alias("max_lag_seconds"),
     )
 
@@ -244,7 +247,7 @@ def stream_latency_by_shard(spark: SparkSession, tables_dir: str, bucket_seconds
     return lags.groupBy("stream_name", "shard_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("lag").alias("matched"),
-        F.median("lag").cast("double").alias("median_lag_seconds"),
+        F.percentile_approx("lag", 0.5, MEDIAN_ACCURACY).cast("double").alias("median_lag_seconds"),
         F.max("lag").cast("double").alias("max_lag_seconds"),
     )
 
@@ -293,7 +296,7 @@ def retry_effectiveness(spark: SparkSession, tables_dir: str, bucket_seconds: in
         F.count(F.lit(1)).alias("failed"),
         F.count("recovery_seconds").alias("recovered"),
         (F.count("recovery_seconds") / F.count(F.lit(1))).alias("recovered_share"),
-        F.median("recovery_seconds").cast("double").alias("median_recovery_seconds"),
+        F.percentile_approx("recovery_seconds", 0.5, MEDIAN_ACCURACY).cast("double").alias("median_recovery_seconds"),
     )
 
 

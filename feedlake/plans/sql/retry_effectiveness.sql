@@ -7,5 +7,5 @@ WITH f AS (
     FROM send_receipts f WHERE f.status IS DISTINCT FROM 200
 )
 SELECT target, count(*) AS failed, count(rec_us) AS recovered, count(rec_us) / count(*) AS recovered_share,
-       CAST(median(rec_us / 1000000.0) AS DOUBLE) AS median_recovery_seconds
+       CAST(quantile_disc(rec_us / 1000000.0, 0.5) AS DOUBLE) AS median_recovery_seconds
 FROM f GROUP BY target

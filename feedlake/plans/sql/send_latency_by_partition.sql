@@ -7,5 +7,5 @@ WITH r AS (
     FROM r ASOF LEFT JOIN s ON r.topic = s.target AND r.value = s.value AND r.arrival_ts >= s.sent_at
 )
 SELECT topic, "partition", count(*) AS records, count(lag) AS matched,
-       CAST(median(lag) AS DOUBLE) AS median_lag_seconds, CAST(max(lag) AS DOUBLE) AS max_lag_seconds
+       CAST(quantile_disc(lag, 0.5) AS DOUBLE) AS median_lag_seconds, CAST(max(lag) AS DOUBLE) AS max_lag_seconds
 FROM m GROUP BY topic, "partition"

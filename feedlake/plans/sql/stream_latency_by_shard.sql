@@ -12,5 +12,5 @@ WITH d AS (
     FROM r ASOF LEFT JOIN s ON r.stream_name = s.target AND r.value = s.value AND r.approximate_arrival_ts >= s.sent_at
 )
 SELECT stream_name, shard_id, count(*) AS records, count(lag) AS matched,
-       CAST(median(lag) AS DOUBLE) AS median_lag_seconds, CAST(max(lag) AS DOUBLE) AS max_lag_seconds
+       CAST(quantile_disc(lag, 0.5) AS DOUBLE) AS median_lag_seconds, CAST(max(lag) AS DOUBLE) AS max_lag_seconds
 FROM m GROUP BY stream_name, shard_id

@@ -2,7 +2,7 @@
 
 The producers post one record per request to a topic proxy, or put records
 to a stream gateway singly or in batches. Here the sends run inside
-``mapInPandas`` on the executors, one HTTP session per task, and every send
+``mapInPandas`` on the executors, and every send
 yields a receipt row. Sending is not idempotent, so receipts are written to
 a table exactly once and callers read that table instead of recomputing the
 sending DataFrame (which would send again).
@@ -24,14 +24,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from feedlake.functions import base64_text
+from feedlake.functions import base64_text, is_json_object
 from feedlake.operators.messages import put_record_request, topic_envelope
 from feedlake.session import ship_package
 
 Transport = Callable[[str, str, str, str], tuple]
 TOPIC_CONTENT_TYPE = "application/vnd.kafka.json.v2+json"
 STREAM_CONTENT_TYPE = "application/json"
-RECEIPT_SCHEMA = "target string, key string, value string, status int, response string, sent_at timestamp"
+RECEIPT_SCHEMA = "send_id long, target string, key string, value string, status int, response string, sent_at timestamp"
 
 
 class UrllibTransport:
@@ -71,6 +71,8 @@ def _call(transport: Transport, method: str, path: str, body: str, content_type:
 
 
 DEFAULT_CONCURRENCY = 8
+# The receipt of a value that is not one JSON object: it would make an invalid request, so it stays here.
+NOT_SENT = json.dumps({"error": "not sent: the value is not one JSON object"})
 
 
 def _send_each(transport: Transport, method: str, content_type: str, path_of, concurrency: int = DEFAULT_CONCURRENCY):
@@ -79,13 +81,15 @@ def _send_each(transport: Transport, method: str, content_type: str, path_of, co
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for pdf in batches:
                 def send(item):
-                    target, key, value, body = item
-                    status, response = _call(transport, method, path_of(target), body, content_type)
-                    return target, key, value, status, response, _now()
+                    send_id, target, key, value, body = item
+                    status, response = None, NOT_SENT
+                    if isinstance(body, str):
+                        status, response = _call(transport, method, path_of(target), body, content_type)
+                    return send_id, target, key, value, status, response, _now()
 
-                items = zip(pdf["target"], pdf["key"], pdf["value"], pdf["body"])
+                items = zip(pdf["send_id"], pdf["target"], pdf["key"], pdf["value"], pdf["body"])
                 out = list(pool.map(send, items))
-                yield pd.DataFrame(out, columns=["target", "key", "value", "status", "response", "sent_at"]).astype(
+                yield pd.DataFrame(out, columns=["send_id", "target", "key", "value", "status", "response", "sent_at"]).astype(
                     {"status": "Int32"}
                 )
     return fn
@@ -101,13 +105,15 @@ def publish_topics(
 ) -> DataFrame:
     """POST each message (``topic``, ``value``) to ``/topics/<topic>`` as one topic envelope.
 
-    Each task keeps up to ``concurrency`` requests in flight. Returns the
-    receipts table written to ``out_dir``.
+    Each task keeps up to ``concurrency`` requests in flight. A value that is not
+    one JSON object is not sent; its receipt has no status and says why. Returns
+    the receipts table written to ``out_dir``; ``send_id`` numbers its rows.
     """
     ship_package(messages.sparkSession)
     requests = messages.select(
+        F.monotonically_increasing_id().alias("send_id"),
         F.col("topic").alias("target"), F.lit(None).cast("string").alias("key"), "value",
-        topic_envelope(F.col("value")).alias("body"),
+        F.when(is_json_object(F.col("value")), topic_envelope(F.col("value"))).alias("body"),
     )
     sender = _send_each(transport, "POST", TOPIC_CONTENT_TYPE, lambda t: f"/topics/{t}", concurrency)
     sent = requests.mapInPandas(sender, RECEIPT_SCHEMA)
@@ -123,6 +129,7 @@ def put_records_singly(
     """
     ship_package(records.sparkSession)
     requests = records.select(
+        F.monotonically_increasing_id().alias("send_id"),
         F.col("stream_name").alias("target"), F.col("partition_key").alias("key"), "value",
         put_record_request(F.col("stream_name"), F.col("value"), F.col("partition_key")).alias("body"),
     )
@@ -145,14 +152,25 @@ def _send_batches(transport: Transport, max_records: int):
                     status, response = _call(transport, "PUT", f"/streams/{stream}/records", body, STREAM_CONTENT_TYPE)
                     per_record = _split_response(response, len(chunk))
                     now = _now()
-                    for (key, value), resp in zip(zip(chunk["key"], chunk["value"]), per_record):
-                        out.append((stream, key, value, status, resp, now))
-            yield pd.DataFrame(out, columns=["target", "key", "value", "status", "response", "sent_at"]).astype(
+                    for send_id, key, value, resp in zip(chunk["send_id"], chunk["key"], chunk["value"], per_record):
+                        out.append((send_id, stream, key, value, _record_status(status, resp), resp, now))
+            yield pd.DataFrame(out, columns=["send_id", "target", "key", "value", "status", "response", "sent_at"]).astype(
                 {"status": "Int32"}
             )
     return fn
 
 
+def _record_status(status, response):
+    """A record's own status: a bulk request can succeed while the service rejects some records."""
+    try:
+        rejected = json.loads(response).get("ErrorCode")
+    except (TypeError, ValueError, AttributeError):
+        rejected = None
+    if status != 200 or not rejected:
+        return status
+    return 429 if "Throughput" in rejected else 500
+
+
 def _split_response(response, n: int) -> list:
     try:
         items = json.loads(response)["Records"]
@@ -170,6 +188,7 @@ def put_records_batched(records: DataFrame, transport: Transport, out_dir: str,
     """
     ship_package(records.sparkSession)
     requests = records.select(
+        F.monotonically_increasing_id().alias("send_id"),
         F.col("stream_name").alias("target"), F.col("partition_key").alias("key"), "value",
         base64_text(F.col("value")).alias("data_b64"),
     )

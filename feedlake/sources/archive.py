@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from feedlake.functions import is_json_object
+from feedlake.functions import is_json_object, variant_text
+from feedlake.functions.codec import STRICT_JSON
 from feedlake.schemas import ID_FIELDS, RECORD_SCHEMAS
 
 ENTITIES = ("pin", "geo", "user")
@@ -82,30 +83,20 @@ def route_archive_entities(messages: DataFrame) -> DataFrame:
     ).select("topic", entity_of(F.col("topic")).alias("entity"), "files")
 
 
-_CORRUPT = "_corrupt_record"
-
-
 def record_parse(entity: str, value: Column | None = None) -> Column:
-    """``from_json`` of a value with the entity's declared schema plus a corrupt-record field."""
-    schema = RECORD_SCHEMAS[entity]
-    with_corrupt = T.StructType([*schema.fields, T.StructField(_CORRUPT, T.StringType(), True)])
-    col = F.col("value") if value is None else value
-    return F.from_json(col, with_corrupt, {"columnNameOfCorruptRecord": _CORRUPT})
+    """The fields of a JSON value by the entity's declared schema; another JSON type gives NULL.
 
-
-def record_flag(parsed: Column, value: Column | None = None) -> Column:
-    """Whether the parsed value is one JSON object.
-
-    ``from_json`` flags both malformed text and wrongly typed fields in its
-    corrupt-record field; only those flagged rows are checked again, so a
-    typical value is parsed once.
+    Text fields are read as variants, because a plain text field would take the
+    JSON text of a number or an object. The value is parsed once.
     """
+    fields = RECORD_SCHEMAS[entity].fields
+    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
+    schema = ", ".join(f"`{f.name}`: {'variant' if is_text[f.name] else f.dataType.simpleString()}" for f in fields)
     col = F.col("value") if value is None else value
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed.getField(_CORRUPT).isNull(), col.rlike(r"\}\s*$"))
-        .otherwise(F.coalesce(is_json_object(col), F.lit(False)))
-    )
+    parsed = F.array(F.from_json(col, f"struct<{schema}>", STRICT_JSON))
+    return F.transform(parsed, lambda r: F.struct(*[
+        (variant_text(r[name]) if text else r[name]).alias(name) for name, text in is_text.items()
+    ]))[0]
 
 
 def parse_records(messages: DataFrame, entity: str) -> DataFrame:
@@ -113,12 +104,12 @@ def parse_records(messages: DataFrame, entity: str) -> DataFrame:
 
     Adds ``is_record`` (the value is one JSON object) and the record's fields
     as columns. Fields are matched by exact name; a missing field, JSON null
-    or a numeric field of the wrong JSON type is NULL. No schema inference.
+    or a field of the wrong JSON type is NULL. No schema inference.
     """
     schema = RECORD_SCHEMAS[entity]
     # Two projections: Spark keeps an expensive expression that is used many
     # times in its own projection instead of inlining it into each use.
-    parsed = messages.withColumn("_rec", record_parse(entity)).withColumn("is_record", record_flag(F.col("_rec")))
+    parsed = messages.withColumn("_rec", record_parse(entity)).withColumn("is_record", is_json_object(F.col("value")))
     return parsed.select(
         *[F.col(c) for c in messages.columns],
         "is_record",
@@ -182,12 +173,12 @@ def first_records_joined(messages: DataFrame, entities=ENTITIES, prefix: str = D
     topics = {topic_name(e, prefix): e for e in entities}
     msgs = record_files(messages).where(F.col("topic").isin(*topics))
     recs = {e: F.when(F.col("topic") == t, record_parse(e)) for t, e in topics.items()}
-    parsed = msgs.select("topic", "file_path", "arrival_ts", "value", *[r.alias(f"_r_{e}") for e, r in recs.items()])
+    parsed = msgs.select("file_path", "arrival_ts", is_json_object(F.col("value")).alias("_ok"), *[r.alias(f"_r_{e}") for e, r in recs.items()])
     ids = []
     picks = {}
     for e in entities:
         rec = F.col(f"_r_{e}")
-        ok = record_flag(rec) & rec.getField(ID_FIELDS[e]).isNotNull()
+        ok = F.col("_ok") & rec.getField(ID_FIELDS[e]).isNotNull()
         ids.append(F.when(ok, rec.getField(ID_FIELDS[e])))
         fields = [f.name for f in RECORD_SCHEMAS[e].fields]
         picks[e] = F.when(ok, F.struct(F.col("arrival_ts"), F.col("file_path"), *[rec.getField(f).alias(f) for f in fields]))

@@ -76,8 +76,3 @@ def read_jdbc(
         url, table, column=split_on, lowerBound=int(bounds[0]), upperBound=int(bounds[1]) + 1,
         numPartitions=slices, properties=props,
     )
-
-
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load a stored table by path in the given format."""
-    return spark.read.format(fmt).load(path)

@@ -67,3 +67,31 @@ def test_concurrent_sends_keep_order_and_overlap(spark):
     assert [json.loads(r.value)["index"] for r in rows] == list(range(40))
     assert len({json.loads(r.response)["thread"] for r in rows}) > 1
     assert elapsed < 40 * 0.1 * 0.75
+
+
+def _partly_rejecting():
+    """A made-up service: it takes every request but rejects each second record of a batch."""
+
+    def send(method, path, body, content_type):
+        import json
+
+        records = json.loads(body).get("Records", [])
+        answers = [{"ErrorCode": "InternalFailure"} if i % 2 else {"SequenceNumber": str(i)} for i in range(len(records))]
+        return 200, json.dumps({"Records": answers})
+
+    return send
+
+
+def test_each_record_gets_its_own_status(spark, tmp_path):
+    rows = spark.createDataFrame([("s", str(i), '{"a": 1}') for i in range(4)], "stream_name string, partition_key string, value string").coalesce(1)
+    receipts = http.put_records_batched(rows, _partly_rejecting(), str(tmp_path / "r")).collect()
+    assert sorted(r.status for r in receipts) == [200, 200, 500, 500]
+    assert len({r.send_id for r in receipts}) == 4
+
+
+def test_malformed_values_are_reported_and_not_sent(spark, tmp_path):
+    rows = spark.createDataFrame([("t", '{"a": 1}'), ("t", '{"a": '), ("t", None)], "topic string, value string")
+    receipts = http.publish_topics(rows, _partly_rejecting(), str(tmp_path / "r")).collect()
+    assert sorted((r.value or "", r.status, r.response == http.NOT_SENT) for r in receipts) == [
+        ("", None, True), ('{"a": ', None, True), ('{"a": 1}', 200, False),
+    ]

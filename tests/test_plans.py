@@ -1,7 +1,7 @@
 """Physical plans have the shape the jobs rely on at scale."""
 
 from feedlake.operators.clean import clean_geo, clean_pin, clean_user
-from feedlake.operators.sampling import positions
+from feedlake.operators.sampling import numbered_ids
 from feedlake.plans import posts
 from feedlake.sources import archive as A
 from feedlake.tables import load
@@ -37,12 +37,12 @@ def test_topic_filter_reaches_the_scan(spark, small_dir):
 def test_wide_posts_is_one_exchange_and_one_parse(spark, small_dir):
     plan = _plan(posts.wide_posts(load(spark, small_dir, "topic_messages")))
     assert plan.count("Exchange") == 1
-    assert plan.count("from_json") == 3
+    assert plan.count("from_json") == 4  # one for the object check, one for each entity
     assert "Join" not in plan
 
 
 def test_positions_shuffle_only_ids(spark, small_dir):
-    plan = _plan(positions(load(spark, small_dir, "pin_source"), "index"))
+    plan = _plan(numbered_ids(load(spark, small_dir, "pin_source"), "index", 4))
     assert "rangepartitioning(_id" in plan
     # Only the id column is read from the table.
     assert "ReadSchema: struct<index:bigint>" in plan
@@ -56,5 +56,5 @@ def test_top_tags_limits_before_the_shuffle(spark, small_dir):
 def test_entity_records_parse_once(spark, small_dir):
     messages = load(spark, small_dir, "topic_messages")
     recs = A.entity_records(messages, "geo")
-    assert _plan(recs).count("from_json") == 1
+    assert _plan(recs).count("from_json") == 2  # the object check and the fields
     assert recs.count() == A.parse_records(A.read_topic(messages, "demo.geo"), "geo").where("is_record").count()

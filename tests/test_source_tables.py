@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same, duck
 from feedlake.plans import source_tables as st
@@ -107,13 +108,16 @@ def test_slice_past_the_end_is_empty(spark, small_dir):
     assert [r.position for r in sorted(rows)] == [5, 6, 7]
 
 
-def test_slice_both_strategies_agree(spark, small_dir, monkeypatch):
-    from feedlake.operators import sampling
+def test_positions_do_not_depend_on_exchange_reuse(spark):
+    from feedlake.operators.sampling import positions
 
-    top_k = sorted(tuple(r) for r in st.slice_rows(spark, small_dir, offset=3, n=5).collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
-    indexed = sorted(tuple(r) for r in st.slice_rows(spark, small_dir, offset=3, n=5).collect())
-    assert top_k == indexed and [r[0] for r in top_k] == [3, 4, 5, 6, 7]
+    ids = spark.range(1_000_000).select((F.col("id") * 3).alias("k")).repartition(7)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        numbered = positions(ids, "k")
+        assert numbered.count() == 1_000_000 and numbered.where("k <> 3 * position").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 @pytest.mark.parametrize("slices", [1, 2, 3, 7, 40])
