@@ -12,6 +12,7 @@ fixed number of slots; the slot of any block follows by arithmetic.
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 BLOCK_CHARS = 100_000
 MAX_SOURCES = 500
 ROUND_SLOTS = 2_000
-PIECE_ROWS = 20_000
 
 
 def quotas(weights: dict[str, float], slots: int = ROUND_SLOTS) -> dict[str, int]:
@@ -65,9 +65,9 @@ def mix_sources(
     sources count on their own; all others, and rows without a source, are mixed as
     one. The size column gives a row's length; null or less than 1 counts as 1.
 
-    A source is read in an order drawn from its ids. Running totals are taken over
-    pieces of about ``PIECE_ROWS`` rows and then over the pieces, so no task holds
-    a large source. Repeated rows take neighbouring places.
+    A source is read in an order drawn from its ids. Running totals are taken within
+    pieces and then over the pieces. There are as many pieces as a piece has rows, so
+    both steps stay small and no task holds a large source. Repeated rows take neighbouring places.
     """
     spark = documents.sparkSession
     rows = documents.select(
@@ -90,7 +90,7 @@ def mix_sources(
     )
     quota = spark.createDataFrame(list(counts.items()), "mix_source string, quota long")
 
-    pieces = max(1, (everything[1] or 0) // PIECE_ROWS)
+    pieces = max(1, math.isqrt(everything[1] or 0))
     rows = rows.join(F.broadcast(quota.select("mix_source", F.lit(True).alias("known"))), "mix_source", "left").select(
         "document", F.when(F.col("known"), F.col("mix_source")).otherwise("").alias("mix_source"), "size", "draw",
         F.pmod("draw", F.lit(pieces)).alias("piece"),
