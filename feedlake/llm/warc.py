@@ -194,12 +194,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     checked = checked.join(parts, ["file", "owner"], "left").select("file", "split", "local", "at", "owner", "in_parts")
     key = ["file", "split", "local"]
     whole = _parsed(_pieces(spark, path, F.col("value"))).join(checked.where("in_parts is null"), key)
+    columns = ["record_type", "record_id", "url", "refers_to", "payload_bytes", "payload_digest", "payload"]
+    if parts.isEmpty():
+        return whole.select(columns)
     split_up = (
         _pieces(spark, path, F.col("value")).join(checked.where("in_parts"), key)
         .groupBy("file", "owner").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("found"))
         .select(F.array_join("found.value", MAGIC).alias("value"))
     )
-    columns = ["record_type", "record_id", "url", "refers_to", "payload_bytes", "payload_digest", "payload"]
     return whole.select(columns).unionByName(_parsed(split_up).select(columns))
 
 
