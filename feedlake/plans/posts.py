@@ -15,10 +15,12 @@ no window over a whole group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from feedlake.operators.clean import clean_geo, clean_pin, clean_user
-from feedlake.schemas import PIN_TEXT_COLUMNS
+from feedlake.schemas import PIN_TEXT_COLUMNS, RECORD_SCHEMAS
 from feedlake.session import use_utc
 from feedlake.sources.archive import DEFAULT_PREFIX, first_records, first_records_joined
 from feedlake.tables import load
@@ -36,6 +38,18 @@ QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 DEFAULT_TOP_TAGS = 10
 TAG_PLACEHOLDERS = ("n/a",)
+# Columns of the wide post table after the id: the entity and the record fields each is made from.
+WIDE_COLUMNS = {
+    "category": ("pin", ["category"]),
+    "follower_count": ("pin", ["follower_count"]),
+    "poster_name": ("pin", ["poster_name"]),
+    "country": ("geo", ["country"]),
+    "coordinates": ("geo", ["latitude", "longitude"]),
+    "timestamp": ("geo", ["timestamp"]),
+    "user_name": ("user", ["first_name", "last_name"]),
+    "age": ("user", ["age"]),
+    "date_joined": ("user", ["date_joined"]),
+}
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,27 +76,32 @@ def first_clean_pins(messages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataF
     return clean_pin(first, keep=[F.col("arrival_ts").alias("first_arrival")])
 
 
-def wide_posts(messages: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """One row per post id present in all three entities: the joined clean fields.
+def wide_posts(messages: DataFrame, prefix: str = DEFAULT_PREFIX, columns: Sequence[str] = tuple(WIDE_COLUMNS)) -> DataFrame:
+    """One row per post id present in all three entities: the id and the given clean columns.
 
     Built by one aggregation over the three topics (see
-    ``first_records_joined``): one scan, one parse per message, one shuffle.
+    ``first_records_joined``): one scan, one parse per message, one shuffle,
+    which carries only the record fields that ``columns`` are made from.
     The fields then go through ``clean_pin``, ``clean_geo`` and
     ``clean_user`` in turn; Catalyst fuses the three projections into one.
     """
-    firsts = first_records_joined(messages, prefix=prefix)
+    fields = {e: [f for c in columns if WIDE_COLUMNS[c][0] == e for f in WIDE_COLUMNS[c][1]] for e in RECORD_SCHEMAS}
+    firsts = first_records_joined(messages, prefix=prefix, fields=fields)
+
+    def field(entity: str, name: str) -> Column:
+        # The cleaning steps expect whole records; what no column needs is NULL and optimised away.
+        found = F.col(f"{entity}.{name}") if name in fields[entity] else F.lit(None).cast(RECORD_SCHEMAS[entity][name].dataType)
+        return found.alias(name)
+
     geo_cols, user_cols = ["country", "latitude", "longitude", "timestamp"], ["first_name", "last_name", "age", "date_joined"]
     flat = firsts.select(
-        F.col("ind").alias("index"), *[F.col(f"pin.{c}").alias(c) for c in PIN_TEXT_COLUMNS],
-        *[F.col(f"geo.{c}").alias(c) for c in geo_cols], *[F.col(f"user.{c}").alias(c) for c in user_cols],
+        F.col("ind").alias("index"), *[field("pin", c) for c in PIN_TEXT_COLUMNS],
+        *[field("geo", c) for c in geo_cols], *[field("user", c) for c in user_cols],
     )
     pins = clean_pin(flat, keep=geo_cols + user_cols)
     geos = clean_geo(pins, keep=["category", "follower_count", "poster_name", *user_cols])
     users = clean_user(geos, keep=["category", "follower_count", "poster_name", "country", "coordinates", "timestamp"])
-    return users.select(
-        "ind", "category", "follower_count", "poster_name", "country", "coordinates", "timestamp",
-        "user_name", "age", "date_joined",
-    )
+    return users.select("ind", *columns)
 
 
 def top_by_count(df: DataFrame, group: str, item: str, count_name: str) -> DataFrame:
@@ -108,13 +127,13 @@ def join_clean_entities(spark: SparkSession, tables_dir: str, prefix: str = DEFA
 
 def popular_category_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, the post category with the most posts."""
-    posts = wide_posts(_messages(spark, tables_dir)).where(F.col("country").isNotNull() & F.col("category").isNotNull())
+    posts = wide_posts(_messages(spark, tables_dir), columns=["country", "category"]).where(F.col("country").isNotNull() & F.col("category").isNotNull())
     return top_by_count(posts, "country", "category", "category_count")
 
 
 def popular_category_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per calendar year (UTC) of posting, the post category with the most posts."""
-    posts = wide_posts(_messages(spark, tables_dir)).where(
+    posts = wide_posts(_messages(spark, tables_dir), columns=["timestamp", "category"]).where(
         F.col("timestamp").isNotNull() & F.col("category").isNotNull()
     ).withColumn("post_year", F.year("timestamp"))
     return top_by_count(posts, "post_year", "category", "category_count")
@@ -122,7 +141,7 @@ def popular_category_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def popular_category_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per age group of posters, the post category with the most posts."""
-    posts = wide_posts(_messages(spark, tables_dir)).withColumn("age_group", age_group(F.col("age"))).where(
+    posts = wide_posts(_messages(spark, tables_dir), columns=["age", "category"]).withColumn("age_group", age_group(F.col("age"))).where(
         F.col("age_group").isNotNull() & F.col("category").isNotNull()
     )
     return top_by_count(posts, "age_group", "category", "category_count")
@@ -130,7 +149,7 @@ def popular_category_by_age_group(spark: SparkSession, tables_dir: str) -> DataF
 
 def top_poster_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country, the poster with the largest follower count (ties: smallest name)."""
-    posts = wide_posts(_messages(spark, tables_dir)).where(
+    posts = wide_posts(_messages(spark, tables_dir), columns=["country", "follower_count", "poster_name"]).where(
         F.col("country").isNotNull() & F.col("follower_count").isNotNull()
     )
     best = posts.groupBy("country").agg(
@@ -143,7 +162,7 @@ def top_poster_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median follower count of posts in each poster age group (repeats of a poster count)."""
-    posts = wide_posts(_messages(spark, tables_dir)).withColumn("age_group", age_group(F.col("age"))).where(
+    posts = wide_posts(_messages(spark, tables_dir), columns=["age", "follower_count"]).withColumn("age_group", age_group(F.col("age"))).where(
         F.col("age_group").isNotNull() & F.col("follower_count").isNotNull()
     )
     return posts.groupBy("age_group").agg(F.median("follower_count").cast("double").alias("median_follower_count"))
@@ -151,13 +170,13 @@ def median_followers_by_age_group(spark: SparkSession, tables_dir: str) -> DataF
 
 def users_joined_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per calendar year (UTC) in which their user joined."""
-    posts = wide_posts(_messages(spark, tables_dir)).where(F.col("date_joined").isNotNull())
+    posts = wide_posts(_messages(spark, tables_dir), columns=["date_joined"]).where(F.col("date_joined").isNotNull())
     return posts.groupBy(F.year("date_joined").alias("join_year")).agg(F.count(F.lit(1)).alias("number_users"))
 
 
 def median_followers_by_join_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median follower count of posts by the year their user joined."""
-    posts = wide_posts(_messages(spark, tables_dir)).where(
+    posts = wide_posts(_messages(spark, tables_dir), columns=["date_joined", "follower_count"]).where(
         F.col("date_joined").isNotNull() & F.col("follower_count").isNotNull()
     )
     return posts.groupBy(F.year("date_joined").alias("join_year")).agg(
@@ -220,7 +239,7 @@ def category_country_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     The cross-tab behind the per-country reports; NULL countries or
     categories are kept as their own cells.
     """
-    posts = wide_posts(_messages(spark, tables_dir))
+    posts = wide_posts(_messages(spark, tables_dir), columns=["category", "country"])
     cells = posts.groupBy("category", "country").agg(F.count(F.lit(1)).alias("posts"))
     # One row per cell after the aggregation: small whatever the input size.
     total = F.sum("posts").over(Window.partitionBy("country"))
@@ -229,7 +248,7 @@ def category_country_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def posts_per_day_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per UTC calendar day of the geo event time and category, with the category's share of the day."""
-    posts = wide_posts(_messages(spark, tables_dir)).where(F.col("timestamp").isNotNull())
+    posts = wide_posts(_messages(spark, tables_dir), columns=["timestamp", "category"]).where(F.col("timestamp").isNotNull())
     days = posts.groupBy(F.to_date("timestamp").alias("day"), "category").agg(F.count(F.lit(1)).alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("day"))
     return days.select("day", "category", "posts", (F.col("posts") / total).alias("share_of_day"))

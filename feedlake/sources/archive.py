@@ -83,13 +83,14 @@ def route_archive_entities(messages: DataFrame) -> DataFrame:
     ).select("topic", entity_of(F.col("topic")).alias("entity"), "files")
 
 
-def record_parse(entity: str, value: Column | None = None) -> Column:
+def record_parse(entity: str, value: Column | None = None, only: Sequence[str] | None = None) -> Column:
     """The fields of a JSON value by the entity's declared schema; another JSON type gives NULL.
 
     Text fields are read as variants, because a plain text field would take the
-    JSON text of a number or an object. The value is parsed once.
+    JSON text of a number or an object. The value is parsed once. With ``only``,
+    just the named fields are read.
     """
-    fields = RECORD_SCHEMAS[entity].fields
+    fields = [f for f in RECORD_SCHEMAS[entity].fields if only is None or f.name in only]
     is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
     schema = ", ".join(f"`{f.name}`: {'variant' if is_text[f.name] else f.dataType.simpleString()}" for f in fields)
     col = F.col("value") if value is None else value
@@ -161,7 +162,9 @@ def first_records(messages: DataFrame, entity: str, prefix: str = DEFAULT_PREFIX
     )
 
 
-def first_records_joined(messages: DataFrame, entities=ENTITIES, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def first_records_joined(
+    messages: DataFrame, entities=ENTITIES, prefix: str = DEFAULT_PREFIX, fields: dict[str, Sequence[str]] | None = None
+) -> DataFrame:
     """For ids present in every entity: each entity's earliest record, in one aggregation.
 
     One scan reads the entities' topics; each message is parsed once with its
@@ -169,10 +172,18 @@ def first_records_joined(messages: DataFrame, entities=ENTITIES, prefix: str = D
     minimum of ``(arrival_ts, file_path, fields...)``. Requiring all
     entities to be present is the inner join, without a join. The result has
     a column ``<entity>`` per entity holding that record's fields as a struct.
+
+    ``fields`` names the fields wanted of each entity, all by default; only they
+    and the id are parsed and shuffled. A file holds one record, so which record
+    is the earliest does not depend on them.
     """
     topics = {topic_name(e, prefix): e for e in entities}
     msgs = record_files(messages).where(F.col("topic").isin(*topics))
-    recs = {e: F.when(F.col("topic") == t, record_parse(e)) for t, e in topics.items()}
+    wanted = {
+        e: [f.name for f in RECORD_SCHEMAS[e].fields if fields is None or f.name == ID_FIELDS[e] or f.name in fields.get(e, ())]
+        for e in entities
+    }
+    recs = {e: F.when(F.col("topic") == t, record_parse(e, only=wanted[e])) for t, e in topics.items()}
     parsed = msgs.select("file_path", "arrival_ts", is_json_object(F.col("value")).alias("_ok"), *[r.alias(f"_r_{e}") for e, r in recs.items()])
     ids = []
     picks = {}
@@ -180,8 +191,7 @@ def first_records_joined(messages: DataFrame, entities=ENTITIES, prefix: str = D
         rec = F.col(f"_r_{e}")
         ok = F.col("_ok") & rec.getField(ID_FIELDS[e]).isNotNull()
         ids.append(F.when(ok, rec.getField(ID_FIELDS[e])))
-        fields = [f.name for f in RECORD_SCHEMAS[e].fields]
-        picks[e] = F.when(ok, F.struct(F.col("arrival_ts"), F.col("file_path"), *[rec.getField(f).alias(f) for f in fields]))
+        picks[e] = F.when(ok, F.struct(F.col("arrival_ts"), F.col("file_path"), *[rec.getField(f).alias(f) for f in wanted[e]]))
     keyed = parsed.select(F.coalesce(*ids).alias("_id"), *[p.alias(f"_p_{e}") for e, p in picks.items()])
     grouped = keyed.groupBy("_id").agg(*[F.min(f"_p_{e}").alias(e) for e in entities])
     present = None

@@ -41,6 +41,13 @@ def test_wide_posts_is_one_exchange_and_one_parse(spark, small_dir):
     assert "Join" not in plan
 
 
+def test_reports_shuffle_only_the_fields_they_need(spark, small_dir):
+    plan = _plan(posts.users_joined_per_year(spark, small_dir))
+    assert "date_joined" in plan
+    for unused in ("description", "image_src", "follower_count", "latitude", "first_name"):
+        assert unused not in plan
+
+
 def test_positions_shuffle_only_ids(spark, small_dir):
     plan = _plan(numbered_ids(load(spark, small_dir, "pin_source"), "index", 4))
     assert "rangepartitioning(_id" in plan
