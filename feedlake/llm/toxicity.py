@@ -110,6 +110,9 @@ def train_toxicity_model(
     chosen, shares = labelled_sample(marks, "id", "label", per_label)
     if not shares:
         return ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), -30.0)
+    # Ids and labels of a sample of the expected size go to every task, so the texts are not shuffled.
+    if chosen.count() <= 4 * per_label:
+        chosen = F.broadcast(chosen)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = chosen.join(texts, "id").select("label", "text").mapInArrow(_feature_sets, "label int, buckets binary").collect()
     largest = max(shares.values())
