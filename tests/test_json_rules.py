@@ -72,3 +72,14 @@ def test_arrival_gap_between_the_topics(spark, tmp_path):
     rows += [("demo.pin", '{"index": 2}', at(1)), ("demo.geo", '{"ind": 2}', at(1)), ("demo.user", '{"ind": 2}}', at(1)), ("demo.user", '{"ind": "2"}', at(1))]
     got = archive.cross_entity_arrival_gap(spark, _archive(spark, tmp_path, rows)).collect()
     assert [(r.ind, r.first_pin.second, r.first_user.second, r.gap_seconds) for r in got] == [(1, 4, 2, 5.5)]
+
+
+def test_inferred_schema_keeps_names_apart_and_tells_numbers_apart(spark, tmp_path):
+    values = ['{"index": 1,\n "Index": 2.0, "a": null, "b": [1], "c": true}', '{"index": 12345678901234567890, "Index": 3, "b": null, "c": 1}', "[1]", "{}"]
+    rows = [("demo.pin", f"{i}.json", v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "topic string, file_path string, value string").write.parquet(f"{tmp_path}/topic_messages.parquet")
+    got = {(r.field, r.type, r.non_null) for r in archive.infer_archive_schema(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("index", "bigint", 2), ("Index", "double", 2), ("a", "string", 0), ("b", "string", 1), ("c", "string", 2),
+        ("_corrupt_record", "string", 1),
+    }
