@@ -5,6 +5,7 @@ import tempfile
 
 from feedlake.plans.delivery import delivery_counts
 from feedlake.sinks import http
+from feedlake.streaming import jobs
 
 
 def _transport():
@@ -95,3 +96,19 @@ def test_malformed_values_are_reported_and_not_sent(spark, tmp_path):
     assert sorted((r.value or "", r.status, r.response == http.NOT_SENT) for r in receipts) == [
         ("", None, True), ('{"a": ', None, True), ('{"a": 1}', 200, False),
     ]
+
+
+def test_arriving_messages_are_sent_once_and_keep_receipts(spark, tmp_path):
+    schema = "topic string, value string"
+    source, receipts, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "receipts", "checkpoint"))
+
+    def arrive_and_send(rows):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        arriving = spark.readStream.schema(schema).parquet(source)
+        jobs.send_stream(arriving, http.publish_topics, _transport(), receipts, checkpoint, timeout=120)
+        return sorted((r.batch, r.target, r.value, r.status or 0) for r in spark.read.parquet(receipts).collect())
+
+    # Made-up messages; the last one is cut short and must not be sent.
+    first = arrive_and_send([("demo.pin", '{"index": 1}'), ("demo.pin", '{"t": "bad"}')])
+    assert first == [(0, "demo.pin", '{"index": 1}', 200), (0, "demo.pin", '{"t": "bad"}', 500)]
+    assert arrive_and_send([("demo.geo", '{"ind": 3')]) == first + [(1, "demo.geo", '{"ind": 3', 0)]
