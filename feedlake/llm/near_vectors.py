@@ -21,6 +21,7 @@ NEIGHBOURS = 8
 TREES, TREE_BITS = 4, 20
 LEAF, TILE = 128, 256
 AUDITED = 300
+SALTS = 64
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +181,14 @@ def _count_links(vectors: DataFrame, labels: DataFrame, threshold: float) -> Dat
     each list is widened to the whole component.
     """
     members = labels.join(vectors.select("id", "unit", "copies"), labels.node == vectors.id).select("component", "id", "unit", "copies")
-    parts = members.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
-    members = members.join(parts, "component").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    # Only components of several tiles need their size; each is joined in ``SALTS`` separate groups.
+    large = labels.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts")).where("parts > 1")
+    large = large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    members = (
+        members.withColumn("salt", F.pmod(F.xxhash64("id", F.lit("salt")), F.lit(SALTS)).cast("int"))
+        .join(large, ["component", "salt"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    )
     others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     columns = ["component", "id", "unit", "copies"]
     first = members.select(*columns, F.lit(True).alias("first"), F.col("own").alias("i"), others.alias("j"))
