@@ -57,8 +57,18 @@ def _matrix(rows: pa.StructArray) -> np.ndarray:
     return np.frombuffer(b"".join(units.to_pylist()), dtype=np.float64).reshape(len(units), -1)
 
 
+def _reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each vector of a block reaches over the block's links."""
+    root = ids
+    while True:
+        least = np.minimum(root, np.where(linked, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (least == root).all():
+            return root
+        root = least
+
+
 def _nearest(threshold: float):
-    """Compare all vectors of each block: their nearest others, and the smallest id each links to."""
+    """Compare all vectors of each block: their nearest others, and the smallest id that links lead to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,7 +82,7 @@ def _nearest(threshold: float):
                 cosine = unit @ unit.T
                 np.fill_diagonal(cosine, -2)
                 near = np.argpartition(-cosine, min(NEIGHBOURS, len(ids) - 1) - 1, axis=1)[:, :NEIGHBOURS]
-                linked = np.where(cosine >= threshold, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
+                linked = _reached(cosine >= threshold, ids)
                 best = np.take_along_axis(cosine, near, axis=1)
                 near = near[:, : len(ids) - 1]
                 best = best[:, : len(ids) - 1]

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from feedlake.llm import near_vectors as module
 from feedlake.llm.near_vectors import near_vectors
 
 
@@ -41,3 +42,21 @@ def test_links_match_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def around(centre, size, width, rng):
+    """Unit vectors close to a direction."""
+    found = centre + width * rng.normal(size=(size, len(centre)))
+    return found / np.linalg.norm(found, axis=1, keepdims=True)
+
+
+def test_a_vector_between_two_dense_groups_joins_them(spark, monkeypatch):
+    """No vector is compared with all others here, so the blocks alone must find the links."""
+    monkeypatch.setattr(module, "AUDITED", 0)
+    rng = np.random.default_rng(5)
+    angle = lambda degrees: np.array([math.cos(math.radians(degrees)), math.sin(math.radians(degrees)), *[0.0] * 6])
+    vectors = [*around(angle(0), 20, 0.005, rng), *around(angle(33), 20, 0.005, rng)]
+    rows = [(i + 1, v.tolist(), 1) for i, v in enumerate(vectors)] + [(100, angle(16).tolist(), 1)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = {r[0]: tuple(r[1:]) for r in near_vectors(df).collect()}
+    assert got == brute_force(rows, 0.93) and {component for _, component, _ in got.values()} == {1}
