@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -84,7 +85,11 @@ code 55501
 """.strip().splitlines()
 
 _LABELS = ("", "phone", "phone+", "card", "card+")
-_RUN = re.compile(r"\(?[0-9][^\s]*(?: \(?[0-9][^\s]*)*")
+#: Number-like words, from a digit that does not continue a word, or from a bracket before a digit.
+_RUN = re.compile(r"(?:\(|(?<![^\W_]))[0-9][^\s]*(?: \(?[0-9][^\s]*)*")
+#: A word of a number: no letters, except before an extension.
+_NUMBER = re.compile(r"[^A-Za-z]*(?:(?:x|ext\.?)[0-9]+[^A-Za-z]*)?")
+_CLOSING = ".,;:!?\"'”’»]}>"
 _MARK = re.compile(r"\[(\w+) ([^\]]+)\]")
 
 
@@ -96,9 +101,13 @@ class Tagger(NamedTuple):
     move: np.ndarray
 
 
+def _trimmed(word: str) -> str:
+    """A word without the punctuation, quotes and unopened brackets after it."""
+    return word.rstrip(_CLOSING if "(" in word else _CLOSING + ")")
+
+
 def _shape(word: str) -> str:
-    shape = re.sub(r"[0-9]+", lambda m: f"{min(len(m[0]), 9)}", re.sub(r"[A-Za-z]+", "x", word))
-    return shape.rstrip(".,;:!?")
+    return re.sub(r"[0-9]+", lambda m: f"{min(len(m[0]), 9)}", re.sub(r"[A-Za-z]+", "x", _trimmed(word)))
 
 
 def _features(words: list[str], before: str) -> list[list[str]]:
@@ -229,12 +238,18 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _number_runs(text: str) -> list[tuple[int, list[str], str]]:
-    """Runs of words that start with a digit: position, words, and the word before."""
+    """Runs of number-like words: position, words, and the word before."""
     out = []
     for m in _RUN.finditer(text):
-        if 9 <= sum(c.isdigit() for c in m[0][:200]) and (not m.start() or text[m.start() - 1].isspace()):
-            before = text[max(0, m.start() - 40) : m.start()].split()
-            out.append((m.start(), m[0].split(" "), before[-1] if before else ""))
+        if sum(c.isdigit() for c in m[0]) < 9:
+            continue
+        at = m.start()
+        for number, group in groupby(m[0].split(" "), lambda word: _NUMBER.fullmatch(word) is not None):
+            words = list(group)
+            if number and 9 <= sum(c.isdigit() for word in words for c in word):
+                before = [w for w in re.split(r"[\s:=\"'“‘«(\[{<]+", text[max(0, at - 40) : at]) if w]
+                out.append((at, words, before[-1] if before else ""))
+            at += sum(len(word) + 1 for word in words)
     return out
 
 
@@ -255,8 +270,7 @@ def find_spans(tagger: Tagger, texts: list[str]) -> list[tuple[list, list]]:
             if label in (1, 3):
                 while t < len(words) and labels[t] == label + 1:
                     t += 1
-                low, high = int(places[first]), int(places[t]) - 1
-                high = low + len(texts[i][low:high].rstrip(".,;:!?"))
+                low, high = int(places[first]), int(places[t - 1]) + len(_trimmed(words[t - 1]))
                 clear = all(high <= a or b <= low for _, a, b in based[i])
                 if clear and _valid(_LABELS[label], texts[i][low:high]):
                     extra[i].append((_LABELS[label], low, high))

@@ -39,6 +39,21 @@ def test_tagger_learns_its_examples_and_adds_national_phone_numbers(spark):
     assert none == []
 
 
+def test_national_numbers_after_signs_quotes_and_other_numbers(spark):
+    """Made-up numbers where no white space stands before the run, or where it has other words first."""
+    tagger = pd.train_tagger(spark)
+    texts = {
+        "tel:030 5550 1234": "030 5550 1234",
+        'call "415-555-0133" now': "415-555-0133",
+        "b2 415-555-0133": "415-555-0133",
+        "(call 415-555-0133)": "415-555-0133",
+        "call(415) 555-0133": "(415) 555-0133",
+        "at 1" + "x" * 300 + " 415-555-0133": "415-555-0133",
+    }
+    for (text, number), (_, spans) in zip(texts.items(), pd.find_spans(tagger, list(texts))):
+        assert [(kind, text[a:b]) for kind, a, b in spans] == [("phone", number)], text
+
+
 def test_table_with_odd_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "é a@b.org, +1 202 555 0143", "x"), (3, "same id", "x"), (None, "9" * 200_000, "x")]
     df = spark.createDataFrame(rows, "doc_id long, text string, spans string")
