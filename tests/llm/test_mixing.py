@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import islice
 
 from feedlake.llm import mixing
 
@@ -6,13 +7,17 @@ SCHEMA = "doc_id long, source string, n_chars long, slot string, block int"
 
 
 def test_every_source_stays_within_one_block_of_its_share():
-    given = mixing.quotas({"a": 5, "b": 3, "c": 1.5, "d": 0.01}, 400)
-    assert sum(given.values()) == 400 and min(given.values()) >= 1
-    seen = Counter()
-    for source, block, slot in mixing.fair_round(given):
-        assert block == seen[source]
-        seen[source] += 1
-        assert all(abs(seen[s] - given[s] * (slot + 1) / 400) < 1 for s in given)
+    """Measured against the weights themselves, over a long mix of few and of many sources."""
+    few = {"a": 0.3, "b": 0.2, **{f"s{i:02}": 0.5 / 18 for i in range(18)}}
+    many = {"a": 0.3, **{f"s{i:03}": 0.7 * (i + 1) / 124750 for i in range(499)}}
+    for weights in (few, many, {"a": 5, "b": 3, "c": 1.5, "d": 0.01}):
+        total = sum(weights.values())
+        seen = Counter()
+        for source, block, slot in islice(mixing.fair_slots([(s, w, 10**9) for s, w in weights.items()]), 20_000):
+            assert block == seen[source]
+            seen[source] += 1
+            for s in (source, "a") if slot % 97 else weights:
+                assert abs(seen[s] - weights[s] / total * (slot + 1)) < 1 + 1e-6
 
 
 def test_mix_keeps_every_row_and_follows_the_weights(spark):
@@ -35,10 +40,3 @@ def test_odd_rows(spark):
     got = mixing.mix_sources(df).collect()
     assert sorted(map(str, (tuple(r.document) for r in got))) == sorted(map(str, rows))
     assert mixing.mix_sources(df.limit(0)).collect() == []
-
-
-def test_small_sources_beyond_the_limit_are_mixed_as_one(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
-    df = spark.createDataFrame([(i, f"s{i % 10}", 10 + (i % 10), None, None) for i in range(200)], SCHEMA)
-    got = mixing.mix_sources(df).collect()
-    assert len(got) == 200 and {r.mix_source for r in got} == {"s9", "s8", "s7", ""}
