@@ -40,3 +40,14 @@ def test_odd_rows(spark):
     got = mixing.mix_sources(df).collect()
     assert sorted(map(str, (tuple(r.document) for r in got))) == sorted(map(str, rows))
     assert mixing.mix_sources(df.limit(0)).collect() == []
+
+
+def test_every_source_has_its_own_weight(spark):
+    """More than 500 sources; the one with the least text is to have half of the mix."""
+    rows = [(i, f"s{i % 600}", 1000, None, None) for i in range(1200)] + [(2000 + i, "small", 10, None, None) for i in range(100)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = mixing.mix_sources(df, {"small": 600, "s1": 1}, block_chars=10).collect()
+    assert sorted(r.document.doc_id for r in got) == [r[0] for r in rows]
+    assert len({r.mix_source for r in got}) == 601
+    slots = sorted(r.slot for r in got if r.mix_source == "small")
+    assert all(2 * i <= slot < 2 * (i + 1) for i, slot in enumerate(slots))
