@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import fingerprints, language, mixing, near_duplicates, near_vectors, packing, personal_data, toxicity, url_filter, warc
+from feedlake.llm import fingerprints, language, mixing, near_duplicates, near_vectors, packing, personal_data, repeated_lines, toxicity, url_filter, vector_codes, warc
 from feedlake.session import job_dir
 
 #: Hosts and paths with a fixed verdict; the longest that fits a URL decides.
@@ -86,3 +86,14 @@ def judged_pages(spark: SparkSession, tables_dir: str, listed: DataFrame) -> Dat
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), width=3, percent=85)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress all embeddings to 16 codebook entries each."""
+    return vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines that five or more documents share, and give a digest of what is left of each text."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
