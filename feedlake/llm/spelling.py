@@ -9,27 +9,47 @@ small whatever the size of the vocabulary.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.skew import join_facts
 from feedlake.llm.storage import Workspace
+from feedlake.session import ship_package
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _END = "\x00"
-_NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
+_LETTERS = re.compile("[A-Za-z\u00C0-\u00FF]+")
+
+
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, words, counts = [], [], []
+        for row, text in enumerate(batch.column(1).to_pylist()):
+            # Lower-casing the bytes changes A-Z alone.
+            found = Counter(_LETTERS.findall((text or "").encode().lower().decode()))
+            rows += [row] * len(found)
+            words += found.keys()
+            counts += found.values()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(rows, type=pa.int64())), pa.array(words, type=pa.string()), pa.array(counts, type=pa.int64())],
+            names=["id", "word", "n"],
+        )
 
 
 def document_words(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every run of letters in the texts, A-Z in lower case: (id, ``word``), one row per occurrence.
+    """The runs of letters in each text, A-Z in lower case: (id, ``word``, ``n``), one row per word of a row.
 
     Letters are A-Z and the characters from U+00C0 to U+00FF. A text that is null or
     has no letters gives no rows.
     """
-    words = documents.select(F.col(id_col), F.explode(F.split(F.col(text_col), _NOT_LETTERS)).alias("word")).where("word <> ''")
-    # ``lower`` is fast but also changes accented letters, so words with such capitals take the slower way.
-    plain = ~F.col("word").rlike("[À-Þ]")
-    return words.withColumn("word", F.when(plain, F.lower("word")).otherwise(F.translate("word", _UPPER, _UPPER.lower())))
+    ship_package(documents.sparkSession)
+    kind = documents.schema[id_col].dataType.simpleString()
+    return documents.select(F.col(id_col), F.col(text_col)).mapInArrow(_counted_words, f"`{id_col}` {kind}, word string, n long")
 
 
 def _rotations(words: DataFrame) -> DataFrame:
@@ -51,25 +71,60 @@ def _rotations(words: DataFrame) -> DataFrame:
     return whole.unionByName(skipping).select(*hashes, "place", "n", "is_whole", "is_first")
 
 
-def _is_near(word: Column, other: Column) -> Column:
-    """Whether two words of one prefix group are neighbours that no other group repeats."""
-    replaced = ~word["is_whole"] & ~other["is_whole"]
-    longer_or_shorter = (word["is_whole"] != other["is_whole"]) & word["is_first"] & other["is_first"]
-    return (word["place"] != other["place"]) & (replaced | longer_or_shorter)
+def _near_words(prefix: list[np.ndarray], place: np.ndarray, n: np.ndarray, is_whole: np.ndarray, is_first: np.ndarray) -> pa.RecordBatch:
+    """The near words of each rotation within its prefix group: how many, and the best one.
+
+    Rows are sorted by prefix and then from best to worst, so of two candidates in a
+    group the earlier row is the better one. Row ``len(n)`` stands for none.
+    """
+    rows = len(n)
+    group = np.cumsum(np.append(True, (prefix[0][1:] != prefix[0][:-1]) | (prefix[1][1:] != prefix[1][:-1]))) - 1
+
+    def ranked(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best, second best and number of the chosen rows, for each row's group."""
+        own = np.append(np.flatnonzero(chosen), rows)
+        groups = np.append(group[own[:-1]], -1)
+        start = np.flatnonzero(np.diff(groups[:-1], prepend=-1))
+        best, second = np.full((2, group[-1] + 1), rows)
+        best[groups[start]] = own[start]
+        second[groups[start]] = np.where(groups[start + 1] == groups[start], own[start + 1], rows)
+        return best[group], second[group], np.bincount(groups[:-1], minlength=group[-1] + 1)[group]
+
+    skipping, runner_up, n_skipping = ranked(~is_whole)
+    inserted, _, n_inserted = ranked(~is_whole & is_first)
+    whole, _, n_whole = ranked(is_whole)
+    replaced = np.where(skipping == np.arange(rows), runner_up, skipping)
+    found = np.where(is_whole, n_inserted, n_skipping - 1 + is_first * n_whole)
+    best = np.where(is_whole, inserted, np.minimum(replaced, np.where(is_first, whole, rows)))
+    has = found > 0
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (place[has], found[has], n[best[has]], place[best[has]])], names=["place", "n_near", "best_n", "best"])
+
+
+def _scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scan sorted rotations; a group that may go on in the next batch waits for it."""
+    waiting = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+        if waiting is not None:
+            columns = [np.concatenate(pair) for pair in zip(waiting, columns)]
+        last = (columns[0] == columns[0][-1]) & (columns[1] == columns[1][-1])
+        waiting = [c[last] for c in columns]
+        if not last.all():
+            yield _near_words([c[~last] for c in columns[:2]], *[c[~last] for c in columns[2:]])
+    if waiting is not None:
+        yield _near_words(waiting[:2], *waiting[2:])
 
 
 def _neighbours(words: DataFrame) -> DataFrame:
     """For each word with near words: ``n_near``, and the count and place of the most frequent."""
-    member = F.struct("place", "n", "is_whole", "is_first")
-    groups = _rotations(words).groupBy("prefix_1", "prefix_2").agg(F.collect_list(member).alias("members")).where(F.size("members") > 1)
-    near = groups.select(F.explode("members").alias("own"), "members").select(
-        F.col("own.place").alias("place"), F.filter("members", lambda other: _is_near(F.col("own"), other)).alias("near")
-    )
-    rank = F.transform("near", lambda other: F.struct((-other["n"]).alias("minus_n"), other["place"].alias("place")))
+    prefix = ["prefix_1", "prefix_2"]
+    sorted_rotations = _rotations(words).repartition(*prefix).sortWithinPartitions(*prefix, F.desc("n"), "place")
     return (
-        near.where(F.size("near") > 0).select("place", F.size("near").alias("n_near"), F.array_min(rank).alias("best"))
-        .groupBy("place").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
-        .select("place", "n_near", (-F.col("best.minus_n")).alias("best_n"), F.col("best.place").alias("best"))
+        sorted_rotations.mapInArrow(_scanned, "place long, n_near long, best_n long, best long")
+        .groupBy("place").agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("best_n")).alias("minus_n"), "best")).alias("top"))
+        .select("place", "n_near", (-F.col("top.minus_n")).alias("best_n"), "top.best")
     )
 
 
@@ -92,9 +147,9 @@ def _roots(forms: DataFrame, space: Workspace) -> DataFrame:
 def spelling_variants(words: DataFrame, min_chars: int = 5, min_count: int = 3, ratio: int = 2) -> DataFrame:
     """Group words by spelling: (word, form, root, n, n_near, form_n).
 
-    ``words`` has a column ``word`` with one row per occurrence. Words of fewer than
-    ``min_chars`` code points or ``min_count`` occurrences (``n``), and null words, are
-    left out. Two words are near if one inserted, deleted or replaced code point makes
+    ``words`` has columns ``word`` and ``n``, its occurrences there; rows may repeat a
+    word. Words of fewer than ``min_chars`` code points or ``min_count`` occurrences in
+    all, and null words, are left out. Two words are near if one inserted, deleted or replaced code point makes
     them equal; ``n_near`` counts the near words. ``form`` is the near word with most
     occurrences (ties: smallest in code-point order), if it has at least ``ratio`` times
     as many as the word; else it and ``form_n`` are null. ``root`` is where the forms
@@ -102,7 +157,7 @@ def spelling_variants(words: DataFrame, min_chars: int = 5, min_count: int = 3,
     are ignored; an empty table gives no rows.
     """
     space = Workspace(words.sparkSession, "spelling")
-    counts = words.where(F.char_length("word") >= min_chars).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+    counts = words.where(F.char_length("word") >= min_chars).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     # A word's place in the order of all words stands for it, so that long words are not copied with each rotation.
     counted = space.keep(counts.repartitionByRange("word").sortWithinPartitions("word").withColumn("place", F.monotonically_increasing_id()), "words")
     is_form = F.col("best_n") >= ratio * F.col("n")

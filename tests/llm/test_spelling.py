@@ -25,7 +25,7 @@ def brute_force(occurrences, min_chars=5, min_count=3):
 
 
 def results(spark, occurrences):
-    words = spark.createDataFrame([(w, 1, "x") for w in occurrences], "word string, n int, prefix string")
+    words = spark.createDataFrame([(w, 1, "x") for w in occurrences], "word string, n long, prefix_1 string")
     return sorted(tuple(r) for r in spelling_variants(words).collect())
 
 
@@ -46,10 +46,11 @@ def test_long_chain_of_forms(spark):
 
 
 def test_words_of_documents(spark):
-    texts = ["Straße, ÉTÉ été! a1B", "", None, " 12 ", "don'tł X", "ÿ\U0001f600z", "a" * 70000]
+    texts = ["Straße, ÉTÉ été! a1B b", "", None, " 12 ", "don'tł X", "ÿ\U0001f600z", "a" * 70000]
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, word string")
     lower = {c: c + 32 for c in range(65, 91)}
-    expected = sorted((i, w.translate(lower)) for i, t in enumerate(texts) for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    counts = Counter((i, w.translate(lower)) for i, t in enumerate(texts) for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
+    expected = sorted((*key, n) for key, n in counts.items())
     assert sorted(tuple(r) for r in document_words(documents).collect()) == expected
 
 
