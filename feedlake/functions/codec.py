@@ -18,12 +18,14 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(col: Column) -> Column:
     """True when the text is exactly one valid JSON object, with nothing before or after it.
 
-    The text is read as the first element of an array with a second one behind
-    it: text that ends early, goes on or closes the array itself gives another
-    number of elements, or none.
+    The text is read as the first element of an array with its own hash as the second
+    and last. Text that ends early, goes on or closes the array itself gives another
+    number of elements or another second one.
     """
-    elements = F.from_json(F.concat(F.lit("["), col, F.lit(",0]")), "array<string>", STRICT_JSON)
-    return F.coalesce((F.size(elements) == 2) & col.rlike(r"^\s*\{"), F.lit(False))
+    mark = F.xxhash64(col).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), col, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    whole = (F.size(elements) == 2) & (F.try_element_at(elements, F.lit(2)) == mark)
+    return F.coalesce(whole & col.rlike(r"^\s*\{"), F.lit(False))
 
 
 def json_string(col: Column) -> Column:

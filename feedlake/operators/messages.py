@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from feedlake.functions import base64_text, decode_base64_text, is_json_object, iso_timestamp, json_string, record_json, variant_text
+from feedlake.functions.codec import STRICT_JSON
 
 STREAM_PREFIX = "streaming-"
 DEFAULT_PARTITIONS = 5
@@ -131,15 +132,18 @@ def unwrap(body: Column, envelope: str | None) -> Column:
 def from_messages(messages: DataFrame, schema: T.StructType, envelope: str | None = None) -> DataFrame:
     """Unwrap message bodies into typed rows: the key as text and the record's fields.
 
-    Values that do not parse keep their text in ``_corrupt_record``. A batch
-    body yields one row per record, in order.
+    Values that are not one JSON object, or hold a field that does not fit the
+    schema, keep their text in ``_corrupt_record``. A batch body yields one row
+    per record, in order.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType(), True)])
     texts = messages.select(
         F.col("key").cast("string").alias("key"), F.explode_outer(unwrap(F.col("value").cast("string"), envelope)).alias("_text")
     )
     parsed = texts.select(
-        "key", F.from_json("_text", with_corrupt, {"columnNameOfCorruptRecord": "_corrupt_record"}).alias("_r"), "_text"
+        "key",
+        F.when(is_json_object(F.col("_text")), F.from_json("_text", with_corrupt, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt_record"})).alias("_r"),
+        "_text",
     )
     return parsed.select(
         "key", *[F.col(f"_r.{f.name}").alias(f.name) for f in schema.fields],

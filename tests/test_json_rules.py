@@ -4,9 +4,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from feedlake.functions import intended_count, is_json_object, parse_iso_timestamp
 from feedlake.operators.decode import explode_batches
+from feedlake.operators.messages import from_messages
 from feedlake.plans import archive
 from feedlake.sources.archive import parse_records
 
@@ -14,6 +16,7 @@ OBJECTS = ['{}', ' {"a": {"b": "}"}} ', '{"a": "[", "b": [1, 2]}', '{"a":\n1}']
 OTHERS = [
     None, "", "null", "[1]", "12", '{"a":1}{"a":2}', '{"a":1}}', '{"a":1} junk }', "{'a':1}", '{"a":1},{"b":2}', '{"a":NaN}',
     '{"a":1', '{"a":1}]', '{"a":1}]]}', '{"a":1}],[{"b":2}', '1,{"a":1}', '{"a":1},', "{a:1}",
+    '{"a":1},0]', '{"a":1},0] junk', '{"a":1},0],[{"b":2}', '{"a":1},0] {"b":2}',
 ]
 
 
@@ -22,6 +25,12 @@ def test_only_one_whole_object_is_a_record(spark):
     assert [r[0] for r in df.select(is_json_object(F.col("v"))).collect()] == [True] * len(OBJECTS) + [False] * len(OTHERS)
 
 
+def test_messages_that_are_no_record_keep_their_text(spark):
+    values = ['{"index":3}', '{"index":3} junk', '{"index":3},0]', '{"index":"x"}', None]
+    got = from_messages(spark.createDataFrame([("k", v) for v in values], "key string, value string"), StructType([StructField("index", LongType())])).collect()
+    assert [(r["index"], r["_corrupt_record"]) for r in got] == [(3, None), *[(None, v) for v in values[1:]]]
+
+
 def test_fields_of_another_type_are_null(spark):
     values = ['{"index": 5, "title": 12, "description": "12"}', '{"index": "5", "title": {"a": 1}, "description": null}']
     rows = parse_records(spark.createDataFrame([(v,) for v in values], "value string"), "pin").collect()
