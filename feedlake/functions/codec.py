@@ -34,6 +34,26 @@ def json_string(col: Column) -> Column:
     return F.substring(wrapped, F.lit(2), F.length(wrapped) - 2)
 
 
+# The record separator character; no JSON text can hold it unescaped.
+_QUOTED = "\x1e"
+
+
+def archive_line(value: Column) -> Column:
+    """A message value as one line of an archive file.
+
+    A value stays as it is unless a line cannot hold it: NULL, or a text with line
+    breaks or a leading byte-order mark. These become a JSON literal behind a record separator.
+    """
+    fits = ~value.rlike(f"[\r\n]|^[{_QUOTED}\ufeff]")
+    return F.when(fits, value).otherwise(F.concat(F.lit(_QUOTED), json_string(value)))
+
+
+def archived_value(line: Column) -> Column:
+    """The message value of a line that ``archive_line`` made."""
+    literal = F.concat(F.lit("["), F.substring(line, F.lit(2), F.length(line)), F.lit("]"))
+    return F.when(line.startswith(_QUOTED), F.from_json(literal, "array<string>")[0]).otherwise(line)
+
+
 def base64_text(col: Column) -> Column:
     """Standard base64 of the UTF-8 bytes of a text, on one line (no CR or LF)."""
     return F.regexp_replace(F.base64(F.encode(col, "UTF-8")), r"[\r\n]", "")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlake.operators.clean import CLEANERS, clean_pin
-from feedlake.schemas import CLEAN_PIN_COLUMNS, ID_FIELDS, RECORD_SCHEMAS
+from feedlake.schemas import CLEAN_PIN_COLUMNS, RECORD_SCHEMAS
 from feedlake.functions import is_json_object
 from feedlake.commits import commit_write, committed_folders, read_committed, read_latest
 from feedlake.session import job_dir, use_utc
@@ -103,20 +103,15 @@ def refresh_from_files(
     """Refresh the clean tables from an archive stored as files (``topics/<topic>/partition=<n>/``).
 
     Each topic is read with its entity's declared schema (routed by the
-    topic's final name segment); lines that do not parse with that schema go
-    to the quarantine with their topic. Returns the counts per entity.
+    topic's final name segment); values that are not one JSON object go to the
+    quarantine with their topic. Returns the counts per entity.
     """
     use_utc(spark)
     rows = []
     for entity, raw in read_entities(spark, archive_root, topics, partitions).items():
         fields = [f.name for f in RECORD_SCHEMAS[entity].fields]
-        good = raw.where(F.col("_corrupt_record").isNull()).select(*fields)
-        # Spark will not read the corrupt-record column alone from raw files; the
-        # quarantine also keeps the id where it could be read.
-        bad = raw.where(F.col("_corrupt_record").isNotNull()).select(
-            F.col("_metadata.file_path").alias("file_path"), F.lit(A.topic_name(entity)).alias("topic"),
-            F.col("_corrupt_record").alias("value"), F.col(ID_FIELDS[entity]).alias("record_id"),
-        )
+        good = raw.where(~F.col("is_corrupt")).select(*fields)
+        bad = raw.where("is_corrupt").select("file_path", F.lit(A.topic_name(entity)).alias("topic"), F.col("_corrupt_record").alias("value"))
         table = commit_write(CLEANERS[entity](good), f"{out_root}/{ENTITY_TABLES[entity]}")
         quarantine = commit_write(bad, f"{out_root}/quarantine", label=entity)
         written, quarantined = spark.read.parquet(table).count(), spark.read.parquet(quarantine).count()

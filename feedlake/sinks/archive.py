@@ -1,6 +1,6 @@
 """Writing messages as a file archive: ``<root>/topics/<topic>/partition=<n>/``.
 
-Values are written unchanged, one per line. Each topic gets its own folder,
+Values are written one per line and read back unchanged (``archive_line``). Each topic gets its own folder,
 so the layout matches what a sink connector produces and each topic can be
 read (and pruned by partition) on its own.
 """
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from feedlake.functions import archive_line
 from feedlake.sources.files import topic_path
 
 
@@ -24,7 +25,7 @@ def write_archive(messages: DataFrame, root: str, topics: Sequence[str], records
     for topic in topics:
         (
             messages.where(F.col("topic") == topic)
-            .select(F.col("value"), F.col("partition"))
+            .select(archive_line(F.col("value")).alias("value"), "partition")
             .write.mode("append")
             .option("maxRecordsPerFile", records_per_file)
             .partitionBy("partition")

@@ -83,23 +83,26 @@ def route_archive_entities(messages: DataFrame) -> DataFrame:
     ).select("topic", entity_of(F.col("topic")).alias("entity"), "files")
 
 
-def record_parse(entity: str, value: Column | None = None, only: Sequence[str] | None = None) -> Column:
-    """The fields of a JSON value by the entity's declared schema; another JSON type gives NULL.
+def parse_fields(schema: T.StructType, value: Column) -> Column:
+    """The fields of a JSON value by a declared schema; another JSON type gives NULL.
 
     Text fields are read as variants, because a plain text field would take the
-    JSON text of a number or an object. The value is parsed once. With ``only``,
-    just the named fields are read.
+    JSON text of a number or an object. The value is parsed once.
     """
-    fields = [f for f in RECORD_SCHEMAS[entity].fields if only is None or f.name in only]
-    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
-    schema = ", ".join(f"`{f.name}`: {'variant' if is_text[f.name] else f.dataType.simpleString()}" for f in fields)
-    col = F.col("value") if value is None else value
-    parsed = F.array(F.from_json(col, f"struct<{schema}>", STRICT_JSON))
+    is_text = {f.name: isinstance(f.dataType, T.StringType) for f in schema.fields}
+    types = ", ".join(f"`{f.name}`: {'variant' if is_text[f.name] else f.dataType.simpleString()}" for f in schema.fields)
+    parsed = F.array(F.from_json(value, f"struct<{types}>", STRICT_JSON))
     return F.transform(parsed, lambda r: F.struct(*[
         (variant_text(r[name]) if text else r[name]).alias(name) for name, text in is_text.items()
     ]))[0]
 
 
+def record_parse(entity: str, value: Column | None = None, only: Sequence[str] | None = None) -> Column:
+    """The fields of a JSON value by the entity's record schema, or just those named in ``only``."""
+    fields = [f for f in RECORD_SCHEMAS[entity].fields if only is None or f.name in only]
+    return parse_fields(T.StructType(fields), F.col("value") if value is None else value)
+
+
 def parse_records(messages: DataFrame, entity: str) -> DataFrame:
     """Parse each message value once with the entity's declared record schema.
 

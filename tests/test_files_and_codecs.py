@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.messages import from_messages, keyed_envelope, put_record_request, to_messages, topic_envelope
 from feedlake.schemas import PIN_RECORD
+from feedlake.session import job_dir
 from feedlake.sinks.archive import write_archive
-from feedlake.sources.files import read_entities, read_json, read_topic_files
+from feedlake.sources.files import read_entities, read_json, read_topic_files, read_topic_values
 
 
 def _messages(spark):
@@ -119,3 +121,25 @@ def test_incremental_refresh_from_files_resumes(spark):
     got = sorted((r.ind, r.follower_count) for r in spark.read.parquet(f"{out}/clean_pin").collect())
     assert got == [(1, 25000), (2, None), (4, 3000000)]
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_archived_values_come_back_unchanged(spark):
+    """Made-up values that a plain text file would change or split."""
+    values = [None, "", "null", '{"a":1}', '{"a":\n1}', "a\r", "\r\n", "\x1enull", '\x1e"a"', "﻿{}", '"\\n', "é \x0b "]
+    messages = spark.createDataFrame([("demo.pin", i % 2, v) for i, v in enumerate(values * 2)], "topic string, partition int, value string")
+    for records_per_file in (1, 1000):
+        root = job_dir(spark, "exact-archive")
+        write_archive(messages, root, ["demo.pin"], records_per_file)
+        got = read_topic_values(spark, root, "demo.pin").collect()
+        assert Counter((r.partition, r.value) for r in got) == Counter((r.partition, r.value) for r in messages.collect())
+
+
+def test_file_records_follow_the_rules_of_the_message_table(spark):
+    values = ['{"index":1,\n"title":12}', "{'index':2}", '{"index":3} junk', None, '{"index":"4","title":"t"}']
+    messages = spark.createDataFrame([("demo.pin", 0, v) for v in values], "topic string, partition int, value string")
+    root = job_dir(spark, "strict-archive")
+    write_archive(messages, root, ["demo.pin"])
+    got = read_topic_files(spark, root, "demo.pin", PIN_RECORD).collect()
+    assert sorted(((r.is_corrupt, r["index"], r.title, r._corrupt_record) for r in got), key=repr) == sorted([
+        (False, 1, None, None), (True, None, None, values[1]), (True, None, None, values[2]), (True, None, None, None), (False, None, "t", None),
+    ], key=repr)
