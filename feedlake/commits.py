@@ -50,6 +50,12 @@ def _log(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def is_complete(spark: SparkSession, pattern: str) -> bool:
+    """Whether a write to a folder that matches ``pattern`` came to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
+
+
 def committed_folders(spark: SparkSession, path: str, latest_only: bool = False) -> list[str]:
     """Committed folders: the latest commit per label, or only the latest commit overall.
 

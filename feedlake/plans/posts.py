@@ -206,6 +206,25 @@ def top_tags_by_category(spark: SparkSession, tables_dir: str, k: int = DEFAULT_
     )
 
 
+def related_tags(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_TAGS) -> DataFrame:
+    """For each tag, the ``k`` tags that most often share a post with it (ties by smallest tag).
+
+    A tag counts once per post. Each pair of a post is counted in one order and
+    mirrored afterwards, and counts are added up before the shuffle, so a tag that
+    every post has loads no task.
+    """
+    pins = first_records_joined(_messages(spark, tables_dir), ("pin",), fields={"pin": ["tag_list"]})
+    tags = pins.select(F.array_sort(post_tags(F.col("pin.tag_list"))).alias("tags")).where(F.size("tags") > 1)
+    pairs = tags.select(F.posexplode("tags").alias("i", "tag"), "tags").select(
+        "tag", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("related_tag")
+    )
+    counts = pairs.groupBy("tag", "related_tag").agg(F.count(F.lit(1)).alias("posts_together"))
+    both = F.explode(F.array(F.struct("tag", "related_tag"), F.struct(F.col("related_tag").alias("tag"), F.col("tag").alias("related_tag"))))
+    mirrored = counts.select(both.alias("pair"), "posts_together").select("pair.*", "posts_together")
+    order = Window.partitionBy("tag").orderBy(F.col("posts_together").desc(), "related_tag")
+    return mirrored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def media_mix_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per (category, media kind) and the kind's share of the category."""
     pins = first_clean_pins(_messages(spark, tables_dir))

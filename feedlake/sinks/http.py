@@ -22,15 +22,16 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from feedlake.functions import base64_text, is_json_object
-from feedlake.operators.messages import put_record_request, topic_envelope
+from feedlake.operators.messages import STREAM_PREFIX, keyed_envelope, put_record_request, topic_envelope
 from feedlake.session import ship_package
 
 Transport = Callable[[str, str, str, str], tuple]
 TOPIC_CONTENT_TYPE = "application/vnd.kafka.json.v2+json"
 STREAM_CONTENT_TYPE = "application/json"
+SOURCE_RECEIPT_SCHEMA = "send_id long, target string, ind long, key string, value string, status int, response string, sent_at timestamp"
 RECEIPT_SCHEMA = "send_id long, target string, key string, value string, status int, response string, sent_at timestamp"
 
 
@@ -76,22 +77,21 @@ NOT_SENT = json.dumps({"error": "not sent: the value is not one JSON object"})
 
 
 def _send_each(transport: Transport, method: str, content_type: str, path_of, concurrency: int = DEFAULT_CONCURRENCY):
+    """Send the ``body`` of each row; its other columns stay in the receipt."""
+
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # One pool per task: up to ``concurrency`` requests in flight, receipts in input order.
         with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
             for pdf in batches:
                 def send(item):
-                    send_id, target, key, value, body = item
+                    target, body = item
                     status, response = None, NOT_SENT
                     if isinstance(body, str):
                         status, response = _call(transport, method, path_of(target), body, content_type)
-                    return send_id, target, key, value, status, response, _now()
+                    return _record_status(status, response), response, _now()
 
-                items = zip(pdf["send_id"], pdf["target"], pdf["key"], pdf["value"], pdf["body"])
-                out = list(pool.map(send, items))
-                yield pd.DataFrame(out, columns=["send_id", "target", "key", "value", "status", "response", "sent_at"]).astype(
-                    {"status": "Int32"}
-                )
+                sent = pd.DataFrame(list(pool.map(send, zip(pdf["target"], pdf["body"]))), columns=["status", "response", "sent_at"])
+                yield pd.concat([pdf.drop(columns="body"), sent.astype({"status": "Int32"})], axis=1)
     return fn
 
 
@@ -138,6 +138,27 @@ def put_records_singly(
     return _write_receipts(sent, out_dir)
 
 
+def send_to_topic_and_stream(
+    messages: DataFrame, route: str, transport: Transport, out_dir: str, first_id: Column, concurrency: int = DEFAULT_CONCURRENCY
+) -> DataFrame:
+    """Send each record (``topic``, ``ind``, ``value``) to its topic, or to the keyed stream of the same name.
+
+    ``route`` is ``"topic"`` or ``"stream"``. A stream's records carry its name as their
+    key. Returns the receipts table written to ``out_dir``, which keeps ``ind``.
+    ``first_id`` turns a row's number into its ``send_id``.
+    """
+    ship_package(messages.sparkSession)
+    value, to_stream = F.col("value"), route == "stream"
+    target = F.concat(F.lit(STREAM_PREFIX), F.translate("topic", ".", "-")) if to_stream else F.col("topic")
+    body = keyed_envelope(target, value, target) if to_stream else topic_envelope(value)
+    requests = messages.select(
+        first_id.alias("send_id"), target.alias("target"), "ind", (target if to_stream else F.lit(None).cast("string")).alias("key"), "value", body.alias("body")
+    )
+    method, content_type, path = ("PUT", STREAM_CONTENT_TYPE, "/streams/{}/record") if to_stream else ("POST", TOPIC_CONTENT_TYPE, "/topics/{}")
+    sent = requests.mapInPandas(_send_each(transport, method, content_type, path.format, concurrency), SOURCE_RECEIPT_SCHEMA)
+    return _write_receipts(sent, out_dir)
+
+
 def _send_batches(transport: Transport, max_records: int):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -161,14 +182,19 @@ def _send_batches(transport: Transport, max_records: int):
 
 
 def _record_status(status, response):
-    """A record's own status: a bulk request can succeed while the service rejects some records."""
+    """A record's own status: a request can succeed while the service rejects a record in it.
+
+    The stream service reports that as ``ErrorCode``, the topic proxy as the
+    ``error_code`` of the record's offset.
+    """
     try:
-        rejected = json.loads(response).get("ErrorCode")
+        answer = json.loads(response)
+        rejected = answer.get("ErrorCode") or next((o["error_code"] for o in answer.get("offsets", ()) if o.get("error_code")), None)
     except (TypeError, ValueError, AttributeError):
         rejected = None
     if status != 200 or not rejected:
         return status
-    return 429 if "Throughput" in rejected else 500
+    return 429 if "Throughput" in str(rejected) else 500
 
 
 def _split_response(response, n: int) -> list:

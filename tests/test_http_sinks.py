@@ -2,8 +2,10 @@
 
 import json
 import tempfile
+from datetime import datetime
 
 from feedlake.plans.delivery import delivery_counts
+from feedlake.schemas import TABLES
 from feedlake.sinks import http
 from feedlake.streaming import jobs
 
@@ -112,3 +114,45 @@ def test_arriving_messages_are_sent_once_and_keep_receipts(spark, tmp_path):
     first = arrive_and_send([("demo.pin", '{"index": 1}'), ("demo.pin", '{"t": "bad"}')])
     assert first == [(0, "demo.pin", '{"index": 1}', 200), (0, "demo.pin", '{"t": "bad"}', 500)]
     assert arrive_and_send([("demo.geo", '{"ind": 3')]) == first + [(1, "demo.geo", '{"ind": 3', 0)]
+
+
+def test_source_rows_go_to_both_targets_once(spark, tmp_path):
+    """Made-up users. The log has one line per request that the service gets; it refuses the record of id 2 on the topic."""
+    log = tmp_path / "requests"
+
+    class Service:
+        def __call__(self, method, path, body, content_type):
+            with open(log, "a") as f:
+                f.write(json.dumps([method, path, json.loads(body)]) + "\n")
+            if path.startswith("/topics/"):
+                refused = json.loads(body)["records"][0]["value"]["ind"] == 2
+                return 200, json.dumps({"offsets": [{"partition": 0, "offset": None, "error_code": 2 if refused else None}]})
+            return 200, '{"SequenceNumber": "1"}'
+
+    def land(ids):
+        rows = [(i, "Zoë", None, 30, datetime(2020, 1, 1, 0, 0, 0, 5 * (i % 2))) for i in ids]
+        spark.createDataFrame(rows, TABLES["user_source"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/users")
+
+    def run(checkpoint="ckpt"):
+        jobs.send_source_rows(spark, {"user": f"{tmp_path}/users"}, Service(), f"{tmp_path}/receipts", f"{tmp_path}/{checkpoint}", timeout=300)
+        return [json.loads(line) for line in log.read_text().splitlines()]
+
+    land([1, 2])
+    assert len(run()) == 4
+    assert len(run()) == 4, "a restart sends nothing again"
+    # A run without the old checkpoint starts the same micro-batch anew, but its receipts are there.
+    assert len(run("lost")) == 4
+    land([3])
+    requests = run()
+    record = {"ind": 3, "first_name": "Zoë", "last_name": None, "age": 30, "date_joined": "2020-01-01T00:00:00.000005"}
+    assert sorted(requests[4:]) == [
+        ["POST", "/topics/demo.user", {"records": [{"value": record}]}],
+        ["PUT", "/streams/streaming-demo-user/record", {"stream-name": "streaming-demo-user", "Data": record, "PartitionKey": "streaming-demo-user"}],
+    ]
+    receipts = jobs.read_receipts(spark, f"{tmp_path}/receipts").collect()
+    assert len({r.send_id for r in receipts}) == 6 and min(r.send_id for r in receipts) >= 0
+    assert sorted((r.target, r.ind, r.key, r.status) for r in receipts) == [
+        *[("demo.user", i, None, status) for i, status in [(1, 200), (2, 500), (3, 200)]],
+        *[("streaming-demo-user", i, "streaming-demo-user", 200) for i in (1, 2, 3)],
+    ]
+    assert [json.loads(r.value) for r in receipts if r.ind == 3] == [record] * 2

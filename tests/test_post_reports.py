@@ -17,6 +17,7 @@ REPORTS = [
     "users_joined_per_year",
     "median_followers_by_join_year",
     "top_tags_by_category",
+    "related_tags",
     "media_mix_by_category",
     "category_country_matrix",
     "posts_per_day_by_category",
@@ -47,3 +48,12 @@ def test_approx_quantiles_rank_bound(spark, small_dir, odd_dir, which):
         target = math.ceil(r.q * n)
         ranks = [i + 1 for i, v in enumerate(ordered) if v == r.value]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_a_tag_on_every_post_is_related_to_all_others(spark, tmp_path):
+    """Made-up posts: each has the common tag, one of 40 others, and repeats."""
+    rows = [("demo.pin", f"{i}.json", '{"index": %d, "tag_list": "all, t%d ,all,n/a,"}' % (i, i % 40)) for i in range(400)]
+    messages = spark.createDataFrame(rows, "topic string, file_path string, value string").selectExpr("*", "0 AS partition", "0L AS offset", "timestamp'2024-02-06' AS arrival_ts")
+    messages.write.parquet(f"{tmp_path}/topic_messages.parquet")
+    got = {(r.tag, r.related_tag): (r.posts_together, r["rank"]) for r in posts.related_tags(spark, str(tmp_path), k=3).collect()}
+    assert got == {("all", t): (10, i + 1) for i, t in enumerate(["t0", "t1", "t10"])} | {(f"t{i}", "all"): (10, 1) for i in range(40)}
