@@ -34,7 +34,7 @@ def _record(page: str, url: Column, kind: Column, digest: Column, size: Column,
     return F.concat(
         F.lit(MAGIC),
         F.lit("WARC-Type: "), kind,
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col(page).cast("string"), F.lit(">"),
+        F.lit("\r\nWARC-Record-ID: <urn:"), F.coalesce(F.concat(F.lit("page:"), F.col(page).cast("string")), F.concat(F.lit("uuid:"), F.uuid())), F.lit(">"),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(url, r"[\r\n]", "%0A")), F.lit("")),
         F.lit("\r\nWARC-Date: 1970-01-01T00:00:00Z"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), digest,
@@ -56,23 +56,24 @@ def write_archive(
     Of pages with the same payload of at least ``min_revisit_bytes`` bytes, the one
     with the smallest id is stored in full; the others become ``revisit`` records
     that refer to it. A null payload counts as empty, and a null URL leaves its
-    header out. Pages without an id are left out, since a record needs one. Pages
-    that repeat an id make a record each.
+    header out. Pages without an id get a random record id; with a payload that a
+    page with an id has too, they refer to that. Pages that repeat an id make a
+    record each.
     """
-    rows = pages.where(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).cast("long").alias("page"), F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).alias("payload"),
-    )
-    digests = rows.select("page", payload_digest(F.col("payload")).alias("digest"), F.octet_length("payload").alias("size"))
+    ).withColumn("digest", payload_digest(F.col("payload"))).withColumn("key", F.coalesce(F.col("page").cast("string"), F.lit("")))
+    digests = rows.select("page", "key", "digest", F.octet_length("payload").alias("size"))
     shared = (
         digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
-        .agg(F.min("page").alias("original"), F.max("page").alias("last")).where("original < last")
+        .agg(F.min("page").alias("original"), F.count("*").alias("n")).where("original is not null and n > 1")
     )
-    revisits = digests.join(shared, "digest").where("page <> original").select("page", "original").distinct()
+    revisits = digests.join(shared, "digest").where("not page <=> original").select("key", "digest", "original").distinct()
     kind = F.when(F.col("original").isNull(), "response").otherwise("revisit")
     payload = F.col("payload")
-    rows.join(revisits, "page", "left").select(
-        _record("page", F.col("url"), kind, payload_digest(payload), F.octet_length(payload), F.col("original"), payload)
+    rows.join(revisits, ["key", "digest"], "left").select(
+        _record("page", F.col("url"), kind, F.col("digest"), F.octet_length(payload), F.col("original"), payload)
     ).write.option("lineSep", _END).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
 
 
@@ -173,7 +174,8 @@ def _parsed(records: DataFrame) -> DataFrame:
         .select(
             *[c for c in records.columns if c != "value"], _field("WARC-Type").alias("record_type"), _field("WARC-Record-ID").alias("record_id"),
             F.nullif(_field("WARC-Target-URI"), F.lit("")).alias("url"), F.nullif(_field("WARC-Refers-To"), F.lit("")).alias("refers_to"),
-            F.octet_length("payload").cast("long").alias("payload_bytes"), payload_digest(F.col("payload")).alias("payload_digest"), "payload",
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.when(_field("WARC-Type") == "revisit", _field("WARC-Payload-Digest: *sha1")).otherwise(payload_digest(F.col("payload"))).alias("payload_digest"), "payload",
         )
     )
 
@@ -182,7 +184,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record of an archive of HTTP responses, checked against the record lengths.
 
     Returns ``record_type``, ``record_id``, ``url``, ``refers_to``, ``payload_bytes``,
-    ``payload_digest`` and ``payload`` (binary; empty for a revisit). The magic
+    ``payload_digest`` and ``payload`` (binary). A revisit has no payload, but the digest
+    of the one it refers to. The magic
     string may occur in payloads: only records that the chain of lengths reaches
     from the start of their file count, and a record that contains it is put
     together again. A file that breaks off gives the records before the break. An
@@ -209,9 +212,10 @@ def page_records(records: DataFrame) -> DataFrame:
     """One row per archived page, with revisits resolved: page_id, full payload size and digest, type, refers_to."""
     page = lambda name: F.regexp_extract(name, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     rows = records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
-    full = rows.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
-    revisits = rows.where("refers_to is not null").join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        "page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to",
+    # An id may have several payloads, so the digest tells which one a revisit means.
+    original = ["refers_to", "payload_digest"]
+    full = rows.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("full_bytes"))
+    revisits = rows.where("refers_to is not null").join(full.dropDuplicates(original), original, "left")
+    return rows.where("refers_to is null").unionByName(
+        revisits.select("page_id", F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
     )
-    return rows.where("refers_to is null").unionByName(revisits)

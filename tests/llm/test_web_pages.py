@@ -31,6 +31,16 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
     assert len(got) == len(pages)
 
 
+def test_repeated_and_missing_page_ids_keep_their_payloads(spark, tmp_path):
+    pages = [(1, "same"), (5, "same"), (5, "own"), (5, "own"), (6, "own"), (None, "own"), (None, "lone"), (None, "lone"), (1, "other"), (7, "other")]
+    warc.write_archive(spark.createDataFrame([(i, "u", t) for i, t in pages], "page_id long, url string, html string"), str(tmp_path / "a"))
+    digest = lambda text: base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+    got = warc.page_records(warc.read_archive(spark, str(tmp_path / "a"))).collect()
+    original = {"same": 1, "own": 5, "other": 1, "lone": None}
+    expected_rows = [(i, len(t), digest(t), *(("response", None) if i == original[t] else ("revisit", original[t]))) for i, t in pages]
+    assert sorted(map(tuple, got), key=str) == sorted(expected_rows, key=str)
+
+
 def test_small_payloads_are_stored_in_full_when_asked(spark, tmp_path):
     df = spark.createDataFrame([(1, "u", "same"), (2, "u", "same"), (3, "u", "longer"), (4, "u", "longer")], "page_id long, url string, html string")
     warc.write_archive(df, str(tmp_path / "a"), min_revisit_bytes=5)
