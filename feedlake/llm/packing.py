@@ -9,15 +9,19 @@ and its rest opens the next window, so only a shard's last window has padding.
 from __future__ import annotations
 
 import base64
+import json
+import re
 import zlib
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.storage import Workspace
@@ -32,13 +36,38 @@ _VOCABULARY = 1 << 16
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that runs on for longer overflows the fast encoder's pattern matcher.
+LONGEST_SPACE = 100_000
+
+
+class Vocabulary(NamedTuple):
+    """The contents of two files of one byte-pair vocabulary: its ranks, and its full definition."""
+
+    ranks: bytes
+    definition: str
+
+
+def read_vocabulary(rank_file: str, definition_file: str) -> Vocabulary:
+    with open(rank_file, "rb") as ranks, open(definition_file, encoding="utf-8") as definition:
+        return Vocabulary(ranks.read(), definition.read())
+
 
 @lru_cache(maxsize=2)
-def load_tokenizer(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-pair tokenizer of a rank file's contents; special strings are ordinary text."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
+def load_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """The ids of a text as the vocabulary's own tokenizer gives them, special tokens included."""
+    pairs = (line.split() for line in vocabulary.ranks.splitlines() if line)
     merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    special = {token["content"]: token["id"] for token in json.loads(vocabulary.definition)["added_tokens"]}
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=special)
+    long_space = re.compile(rf"\s{{{LONGEST_SPACE}}}")
+    slow = cache(lambda: tokenizers.Tokenizer.from_str(vocabulary.definition))
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONGEST_SPACE and long_space.search(text):
+            return slow().encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return encode
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -46,22 +75,22 @@ def ids_crc32(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-def _tokenised(ranks: bytes):
+def _tokenised(vocabulary: Vocabulary):
     """Cut each document into full windows, of which only checksums stay, and a rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(ranks).encode_ordinary
+        encode = load_encoder(vocabulary)
         for batch in batches:
             totals, full, rests = [], [], []
-            for text in batch.column(1):
+            for text in batch.column("text"):
                 ids = np.array([*encode(text.as_py() or ""), END_ID], dtype=np.uint16)
                 whole = len(ids) // WINDOW * WINDOW
                 totals.append(len(ids))
                 full.append([ids_crc32(ids[i : i + WINDOW]) for i in range(0, whole, WINDOW)])
                 rests.append(ids[whole:].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(totals, type=pa.int64()), pa.array(full, type=pa.list_(pa.int64())), pa.array(rests, type=pa.binary())],
-                names=["id", "doc_tokens", "windows", "rest"],
+                [batch.column("id"), pa.array(totals, type=pa.int64()), pa.array(full, type=pa.list_(pa.int64())), pa.array(rests, type=pa.binary()), batch.column("place")],
+                names=["id", "doc_tokens", "windows", "rest", "place"],
             )
 
     return run
@@ -82,15 +111,15 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _leading_term(rarity: np.ndarray):
-    """Add the term that says most about each piece; pieces that share it go to the same shard."""
+    """Put the term that says most about each piece in its ``place``; pieces that share it go to the same shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             terms = []
-            for rest in batch.column(2):
+            for rest in batch.column("rest"):
                 found, counts = np.unique(_read_ids(rest), return_counts=True)
-                terms.append(int(found[np.argmax(rarity[found] * counts / (counts + _K1))]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(terms, type=pa.int32())], names=["id", "doc_tokens", "rest", "term"])
+                terms.append(int(found[np.argmax(rarity[found] * counts / (counts + _K1))]) if len(found) else -1)
+            yield batch.set_column(batch.schema.get_field_index("place"), "place", pa.array(terms, type=pa.int64()))
 
     return run
 
@@ -155,66 +184,75 @@ _PARTS = "id {}, start long, length long, ids_crc32 long, doc_tokens long, seque
 
 
 def _packed(rarity: np.ndarray):
+    """Pack the rests of a shard together; the full windows of its documents get the odd sequence ids."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if shard is None or not shard.num_rows:
             return
-        pieces = [_read_ids(rest) for chunk in shard.column("rest").chunks for rest in chunk]
-        totals = shard.column("doc_tokens").to_numpy()
+        ids, totals = shard.column("id").combine_chunks(), shard.column("doc_tokens").to_numpy()
         base = TaskContext.get().partitionId() << 32
-        parts = np.array(list(fill_windows(pieces, rarity)), dtype=np.int64)
-        which, start, length, window, offset = parts.T
-        sums = [ids_crc32(pieces[i][a : a + n]) for i, a, n in zip(which, start, length)]
-        first = totals[which] - np.array([len(p) for p in pieces])[which]
-        columns = [first + start, length, np.array(sums), totals[which], 2 * (base + window), offset]
-        ids = shard.column("id").combine_chunks().take(pa.array(which))
+        windows = shard.column("windows").combine_chunks()
+        full = windows.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(full)), full)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(full) - full, full)
+        parts = [(owner, WINDOW * number, np.full(len(owner), WINDOW), windows.flatten().to_numpy(), 2 * (base + np.arange(len(owner))) + 1, np.zeros(len(owner), dtype=np.int64))]
+
+        rests = [_read_ids(rest) for chunk in shard.column("rest").chunks for rest in chunk]
+        some = np.flatnonzero([len(r) for r in rests])
+        if len(some):
+            pieces = [rests[i] for i in some]
+            which, start, length, window, offset = np.array(list(fill_windows(pieces, rarity)), dtype=np.int64).T
+            sums = np.array([ids_crc32(pieces[i][a : a + n]) for i, a, n in zip(which, start, length)])
+            parts.append((some[which], WINDOW * full[some[which]] + start, length, sums, 2 * (base + window), offset))
+        which, start, length, sums, sequence, offset = map(np.concatenate, zip(*parts))
         table = pa.Table.from_arrays(
-            [ids, *map(pa.array, columns)], names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+            [ids.take(pa.array(which)), *map(pa.array, (start, length, sums, totals[which], sequence, offset))],
+            names=["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
         )
         yield from table.to_batches(max_chunksize=50_000)
 
     return run
 
 
-def pack_documents(documents: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def pack_documents(
+    documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", place: Column | None = None,
+) -> DataFrame:
     """Pack all documents into sequences of at most ``WINDOW`` tokens.
 
     Returns one row per piece: the id, ``start`` (the document's tokens before it),
     ``length``, ``ids_crc32``, ``doc_tokens`` (with the end token), ``sequence_id``
     and ``offset`` in the sequence. Every token lies in exactly one piece.
 
-    ``rank_file`` is a byte-pair vocabulary of fewer than 65,536 tokens that the
-    application can open; tasks get its contents. A null text counts as empty and
-    is just an end token. Rows that repeat an id are packed one by one. Other
-    columns are ignored; an empty table gives no rows.
+    ``vocabulary`` has fewer than 65,536 tokens; special tokens written out in a text
+    count as such. A null text counts as empty and is just an end token. Rows that
+    repeat an id are packed one by one. Other columns are ignored; an empty table
+    gives no rows.
 
     Term statistics cover all pieces. A shard holds about ``SHARD_TOKENS`` tokens,
-    however many documents share a topic, since ranges of equal topics are split.
+    however many documents share a topic, since ranges of equal topics are split. With
+    ``place``, shards are ranges of that order instead, and so are their sequence ids: a
+    mix of sources then holds along the packed sequences.
     """
     spark = documents.sparkSession
     space = Workspace(spark, "packing")
-    with open(rank_file, "rb") as file:
-        ranks = file.read()
-    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    tokens = space.keep(source.mapInArrow(_tokenised(ranks), f"id {kind}, doc_tokens long, windows array<long>, rest binary"), "tokens")
-    rests = tokens.where(F.octet_length("rest") > 0).select("id", "doc_tokens", "rest")
-
-    size, pieces = rests.agg(F.coalesce(F.sum(F.octet_length("rest")), F.lit(0)), F.count("*")).first()
-    counts = rests.select("rest").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
+    ordered = place is not None
+    source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), (place if ordered else F.lit(0).cast("long")).alias("place"))
+    types = {f.name: f.dataType.simpleString() for f in source.schema.fields}
+    schema = "id {id}, doc_tokens long, windows array<long>, rest binary, place {place}".format(**types)
+    tokens = space.keep(source.mapInArrow(_tokenised(vocabulary), schema), "tokens")
+
+    has_rest = F.octet_length("rest") > 0
+    size, pieces = tokens.where(has_rest).agg(F.coalesce(F.sum(F.octet_length("rest")), F.lit(0)), F.count("*")).first()
+    counts = tokens.select("rest").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
     rarity = np.full(_VOCABULARY, np.log(1 + 2 * pieces + 1.0))
     for term, n in counts:
         rarity[term] = np.log(1 + (pieces - n + 0.5) / (n + 0.5))
 
     shards = max(1, -(-size // (2 * SHARD_TOKENS)))
-    packed = (
-        rests.mapInArrow(_leading_term(rarity), f"id {kind}, doc_tokens long, rest binary, term int")
-        .withColumn("draw", F.xxhash64("rest", "id"))
-        .repartitionByRange(shards, "term", "draw").sortWithinPartitions("term", "draw").drop("draw")
-        .mapInArrow(_packed(rarity), _PARTS.format(kind))
-    )
-    full = tokens.select("id", "doc_tokens", F.posexplode("windows").alias("i", "ids_crc32")).select(
-        "id", (F.col("i") * WINDOW).cast("long").alias("start"), F.lit(WINDOW).cast("long").alias("length"), "ids_crc32", "doc_tokens",
-        (2 * F.monotonically_increasing_id() + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"),
+    placed = tokens if ordered else tokens.mapInArrow(_leading_term(rarity), schema)
+    return (
+        placed.withColumn("draw", F.xxhash64("rest", "id")).repartitionByRange(shards, "place", "draw")
+        .sortWithinPartitions("place", "draw").drop("draw", "place").mapInArrow(_packed(rarity), _PARTS.format(types["id"]))
+        .withColumnRenamed("id", id_col)
     )
-    return packed.unionByName(full).withColumnRenamed("id", id_col)

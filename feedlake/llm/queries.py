@@ -27,9 +27,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def rank_file() -> str:
+def vocabulary() -> packing.Vocabulary:
     """The byte-pair vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return packing.read_vocabulary(f"{file}.tiktoken", f"{file}.json")
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), rank_file())
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), vocabulary())
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
