@@ -10,41 +10,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.llm import language, mixing, near_duplicates, packing, personal_data
-from feedlake.llm.queries import rank_file
+from feedlake.llm.queries import vocabulary
 from feedlake.llm.storage import Workspace
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language; fill in missing language labels."""
+    """Drop texts without a recognisable language; fill in missing language labels.
+
+    Null and empty texts have no language and go. Repeated rows are judged one by one.
+    """
     return language.in_known_languages(docs, language.train_language_model(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row per id.
+    """Keep one row of each group of near copies.
 
-    Rows without an id stay.
+    Every row counts on its own, so texts that share an id, or have none, are told apart.
+    Null and empty texts are no copies of each other and stay.
     """
-    groups = near_duplicates.near_duplicates(docs)
-    copies = groups.where("not kept").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    # The numbers are stored, so that all steps see the same ones.
+    numbered = Workspace(spark, "numbered-documents").keep(
+        docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "documents"
+    )
+    groups = near_duplicates.near_duplicates(numbered, id_col="row", text_col="document.text")
+    return numbered.join(groups.where("not kept").select("row"), "row", "left_anti").select("document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by its kind."""
+    """Replace personal data in the texts by its kind.
+
+    Every row stays, repeated ones too. A null text becomes an empty one.
+    """
     found = personal_data.find_personal_data(docs, personal_data.train_tagger(spark), mask=True)
     cleaned = found.select("row.*", F.col("masked").alias("text"))
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in an order that mixes the sources to their target weights."""
+    """Lay the documents out in an order that mixes the sources to their target weights.
+
+    Every row stays. Rows without a source count as one source.
+    """
     return mixing.in_mixed_order(mixing.mix_sources(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return packing.pack_documents(docs, rank_file())
+    """Pack the stored documents into training sequences, in the order in which they are stored.
+
+    A null or empty text is just an end token; repeated rows are packed one by one.
+    """
+    return packing.pack_documents(docs, vocabulary(), place=F.struct("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [
