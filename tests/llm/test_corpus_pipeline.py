@@ -1,6 +1,8 @@
 import os
 
 import corpus_pipeline
+import numpy as np
+from feedlake.llm import packing
 from feedlake.llm.graph import components
 from feedlake.llm.storage import Workspace
 from table_checks import data_dir
@@ -26,12 +28,32 @@ def test_stages_keep_clean_documents_and_apply_their_decisions(spark):
 def test_pipeline_over_odd_rows(spark, tmp_path):
     """Nulls, repeated rows, empty and very long texts; then no rows at all."""
     text = "some plain words that say little and go on for a while"
-    rows = [(1, text, "en", "a", 54), (1, text, "en", "a", 54), (2, text + " more", None, None, None), (3, None, "en", "a", 0), (4, "", None, "b", 0)]
-    rows += [(None, text, "en", "a", 54), (5, "long " * 50_000, "en", "b", 250_000)]
+    rows = [(1, text, "en", "a", 54), (1, text, "en", "a", 54), (2, text, None, None, None), (3, None, "en", "a", 0), (4, "", None, "b", 0)]
+    rows += [(5, "long " * 50_000, "en", "b", 250_000)]
     for name, data in (("full", rows), ("none", [])):
         spark.createDataFrame(data, SCHEMA).write.parquet(str(tmp_path / name / "documents.parquet"))
-        got = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path / name)).collect()}
-        assert got == ({None, 1, 5} if data else set())
+        got = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path / name)).where("start = 0").collect()]
+        assert len(got) == (2 if data else 0) and set(got) - {1, 2} == ({5} if data else set())
+
+
+def test_texts_that_share_an_id_are_told_apart(spark):
+    """Made-up texts: one of id 5 is a copy of 7's, the other exists nowhere else."""
+    copy, own = "the same words in the same order are found in two places", "but these other words are found only once and must stay"
+    docs = spark.createDataFrame([(5, copy, "en", "a", 1), (5, own, "en", "a", 1), (7, copy, "en", "a", 1), (None, own + " x y", "en", "a", 1)], SCHEMA)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text[:3] for r in kept) in (["but", "the"], ["but", "but", "the"]) and docs.columns == list(kept[0].asDict())
+
+
+def test_the_source_mix_holds_along_the_packed_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 20 * packing.WINDOW)
+    rows = [(i, f"text {i} " * (20 + i % 50), "en", "large" if i % 4 else "small", 1) for i in range(3000)]
+    space = Workspace(spark, "test")
+    mixed = space.keep(corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA), ""), "mixed")
+    packed = corpus_pipeline.packed_sequences(spark, mixed, "").where("start = 0").orderBy("sequence_id", "offset").collect()
+    order = {r.doc_id: i for i, r in enumerate(packed)}
+    place = {r.doc_id: i for i, r in enumerate(mixed.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect())}
+    assert len(order) == 3000
+    assert np.corrcoef([order[i] for i in range(3000)], [place[i] for i in range(3000)])[0, 1] > 0.95
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
