@@ -18,8 +18,8 @@ from feedlake.llm.graph import components
 from feedlake.llm.storage import Workspace
 
 NEIGHBOURS = 8
-TREES, TREE_BITS = 4, 20
-LEAF, TILE = 128, 256
+TREES, TREE_BITS = 6, 20
+LEAF, TILE = 1024, 256
 AUDITED = 300
 SALTS = 64
 
@@ -113,11 +113,18 @@ def _compare(blocks: DataFrame, vectors: DataFrame, threshold: float, space: Wor
     )
 
 
-def _best(compared: DataFrame) -> DataFrame:
-    """The nearest neighbours of every vector among all that were compared."""
-    order = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
+def _best(compared: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """The nearest neighbours of every vector among all that were compared.
+
+    A list that links fill would hide everything behind them. So each vector keeps
+    ``size`` neighbours of its own component and as many others.
+    """
+    of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
     pairs = compared.where("not is_link").groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEIGHBOURS).drop("rank")
+    pairs = pairs.join(of("id"), "id", "left").join(of("other"), "other", "left")
+    pairs = pairs.select("id", "other", "cosine", F.coalesce(F.col("component_id") == F.col("component_other"), F.lit(False)).alias("inside"))
+    order = Window.partitionBy("id", "inside").orderBy(F.desc("cosine"), "other")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).select("id", "other", "cosine")
 
 
 def _split(members: DataFrame, size: int) -> DataFrame:
@@ -212,7 +219,7 @@ def _count_links(vectors: DataFrame, labels: DataFrame, threshold: float) -> Dat
 
 def near_vectors(
     vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-    recall: float = 0.995, max_rounds: int = 8,
+    recall: float = 0.995,
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``threshold``.
 
@@ -222,13 +229,15 @@ def near_vectors(
 
     Vectors that are null, empty or zero, or hold null or non-finite numbers, and
     those without a label link with nothing. Vectors of different length never
-    link. Ids are expected to be unique; a row without an id links with nothing and
-    is kept. Other columns are ignored.
-
-    Equal vectors count as one with copies. After each round of NN-descent a fixed
-    number of vectors is compared with all others; rounds go on until the share of
-    their links that lie inside components reaches ``recall``. Those links are
-    added too.
+    link. Rows that share an id count as one vector, of different ones always the same,
+    and each gets a row. A row without an id links with nothing and is kept. Other
+    columns are ignored.
+
+    Equal vectors count as one with copies. Each round of NN-descent compares the
+    neighbours of each vector. Rounds go on until one changes no component and the links
+    of a fixed number of vectors, found by comparing them with all others, lie inside
+    components to a share of ``recall``. While only that share is missing, the
+    neighbour lists double. Those links are added too.
     """
     space = Workspace(vectors.sparkSession, "near-vectors")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))
@@ -240,27 +249,33 @@ def near_vectors(
     )
     same = F.sha2(F.concat(F.col("unit"), F.col("label").cast("binary")), 256)
     keyed = usable.withColumn("same", same)
-    groups = keyed.groupBy("same").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
-    member = space.keep(keyed.select("id", "same").join(groups, "same").select("id", "class_id", "copies"), "members")
-    distinct = space.keep(usable.join(member.where("id = class_id"), "id").drop("class_id"), "distinct")
+    ids = keyed.groupBy("id").agg(F.min("same").alias("same"))
+    groups = ids.groupBy("same").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
+    member = space.keep(ids.join(groups, "same").select("id", "same", "class_id", "copies"), "members")
+    distinct = space.keep(keyed.join(member.where("id = class_id"), ["id", "same"]).dropDuplicates(["id"]).drop("class_id", "same"), "distinct")
 
     compared = _compare(_first_blocks(distinct), distinct, threshold, space)
     links = compared.where("is_link").select(F.col("id").alias("a"), F.col("other").alias("b"))
-    graph = space.keep(_best(compared), "graph")
+    labels, size, before = components(links, space), NEIGHBOURS, None
+    graph = space.keep(_best(compared, labels, size), "graph")
     sample = distinct.select("id", "label", "unit").orderBy(F.xxhash64("id", F.lit("audit"))).limit(AUDITED).collect()
     audit = space.keep(distinct.select("id", "label", "unit").mapInArrow(_missed(sample, threshold), "a long, b long").where("a <> b"), "audit")
-    for _ in range(max_rounds):
+    of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
+    while True:
         refined = _compare(_neighbour_blocks(graph), distinct, threshold, space)
         links = space.keep(links.unionByName(refined.where("is_link").select(F.col("id").alias("a"), F.col("other").alias("b"))).distinct(), "links")
-        graph = space.keep(_best(graph.withColumn("is_link", F.lit(False)).unionByName(refined)), "graph")
         labels = components(links, space)
-        of = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
-        total, found = (
-            audit.join(of("a"), "a", "left").join(of("b"), "b", "left")
-            .agg(F.count("*"), F.count(F.when(F.col("component_a") == F.col("component_b"), 1))).first()
-        )
-        if found >= recall * total:
-            break
+        now = labels.agg(F.count("*"), F.count_distinct("component")).first()
+        if now == before:
+            total, found = (
+                audit.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                .agg(F.count("*"), F.count(F.when(F.col("component_a") == F.col("component_b"), 1))).first()
+            )
+            if found >= recall * total:
+                break
+            size *= 2
+        before = now
+        graph = space.keep(_best(graph.withColumn("is_link", F.lit(False)).unionByName(refined), labels, size), "graph")
     labels = components(links.unionByName(audit), space)
 
     counts = _count_links(distinct, labels, threshold)

@@ -60,3 +60,29 @@ def test_a_vector_between_two_dense_groups_joins_them(spark, monkeypatch):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     got = {r[0]: tuple(r[1:]) for r in near_vectors(df).collect()}
     assert got == brute_force(rows, 0.93) and {component for _, component, _ in got.values()} == {1}
+
+
+def test_single_vectors_join_dense_halves_in_many_groups(spark, monkeypatch):
+    """Each group is two dense halves and one vector between them, whose nearest neighbours all lie in one half."""
+    monkeypatch.setattr(module, "AUDITED", 0)
+    rng = np.random.default_rng(7)
+    vectors = []
+    for _ in range(80):
+        x, y = np.linalg.qr(rng.normal(size=(32, 2)))[0].T
+        turned = lambda degrees: math.cos(math.radians(degrees)) * x + math.sin(math.radians(degrees)) * y
+        vectors += [*around(turned(0), 40, 0.004, rng), *around(turned(33), 40, 0.004, rng), turned(16)]
+    vectors = np.array(vectors)
+    order = rng.permutation(len(vectors))
+    df = spark.createDataFrame([(int(i), vectors[at].tolist(), 1) for i, at in enumerate(order)], "vec_id long, embedding array<double>, label int")
+    got = np.array([tuple(r)[:3] for r in near_vectors(df).orderBy("vec_id").collect()])
+    units = vectors[order]
+    assert (got[:, 1] == (units @ units.T >= 0.93).sum(axis=1) - 1).all()
+    smallest = np.full(80, len(order))
+    np.minimum.at(smallest, order // 81, np.arange(len(order)))
+    assert (got[:, 2] == smallest[order // 81]).all()
+
+
+def test_rows_that_share_an_id_get_one_row_each(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.01], 1), (None, [1.0, 0.0], 1)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 0, None, True)]
