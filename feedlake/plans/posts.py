@@ -19,10 +19,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from feedlake.commits import commit_write
+from feedlake.functions import decode_base64_text, is_json_object
 from feedlake.operators.clean import clean_geo, clean_pin, clean_user
+from feedlake.operators.messages import STREAM_PREFIX
 from feedlake.schemas import PIN_TEXT_COLUMNS, RECORD_SCHEMAS
-from feedlake.session import use_utc
-from feedlake.sources.archive import DEFAULT_PREFIX, first_records, first_records_joined
+from feedlake.session import job_dir, use_utc
+from feedlake.sources.archive import DEFAULT_PREFIX, first_records, first_records_joined, record_files, topic_name
 from feedlake.tables import load
 
 AGE_GROUPS = (
@@ -123,6 +126,45 @@ def join_clean_entities(spark: SparkSession, tables_dir: str, prefix: str = DEFA
     return wide_posts(_messages(spark, tables_dir), prefix)
 
 
+def stream_messages(records: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Keyed stream records as messages of the topics they belong to: (topic, file_path, value, arrival_ts).
+
+    ``file_path`` holds the sequence number and sorts behind every path of the archive.
+    """
+    topics = [topic_name(entity, prefix) for entity in RECORD_SCHEMAS]
+    topic = F.translate(F.regexp_replace("stream_name", f"^{STREAM_PREFIX}", ""), "-", ".")
+    return records.where(F.col("stream_name").startswith(STREAM_PREFIX) & topic.isin(topics)).select(
+        topic.alias("topic"), F.concat(F.lit("~stream/"), "sequence_number", F.lit(".json")).alias("file_path"),
+        decode_base64_text(F.col("data")).alias("value"), F.col("approximate_arrival_ts").alias("arrival_ts"),
+    )
+
+
+def merge_topic_and_stream_posts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """One clean post table from the topic archive and the keyed streams, since many posts travel by only one.
+
+    Each entity keeps the record of an id that arrived first by either route (of two at the
+    same time, the archived one). ``in_archive`` tells whether the archive alone has the
+    post. The table replaces that of the run before under ``<out_root>/merged_posts``;
+    what is not one JSON object goes to ``<out_root>/merged_posts_quarantine`` with its file
+    path or sequence number.
+    """
+    topics = [topic_name(entity) for entity in RECORD_SCHEMAS]
+    archived = record_files(_messages(spark, tables_dir)).where(F.col("topic").isin(topics)).select("topic", "file_path", "value", "arrival_ts")
+    streamed = stream_messages(load(spark, tables_dir, "stream_records"))
+    both = archived.unionByName(streamed)
+    in_archive = first_records_joined(archived, fields={}).select("ind", F.lit(True).alias("in_archive"))
+    merged = wide_posts(both).join(in_archive, "ind", "left").withColumn("in_archive", F.coalesce("in_archive", F.lit(False)))
+
+    is_bad = ~is_json_object(F.col("value"))
+    sequence = F.regexp_extract("file_path", r"^~stream/(.*)\.json$", 1)
+    bad = archived.where(is_bad).select("topic", "file_path", F.lit(None).cast("string").alias("sequence_number")).unionByName(
+        streamed.where(is_bad).select("topic", F.lit(None).cast("string").alias("file_path"), sequence.alias("sequence_number"))
+    )
+    root = out_root or job_dir(spark, "merged-posts")
+    commit_write(bad, f"{root}/merged_posts_quarantine")
+    return spark.read.parquet(commit_write(merged, f"{root}/merged_posts"))
+
+
 # ---------------------------------------------------------------- reports
 
 def popular_category_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
