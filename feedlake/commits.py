@@ -50,9 +50,9 @@ def _log(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def is_complete(spark: SparkSession, pattern: str) -> bool:
-    """Whether a write to a folder that matches ``pattern`` came to its end."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
 
 
