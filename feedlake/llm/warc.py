@@ -23,9 +23,12 @@ _HEX32, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXY
 
 def payload_digest(payload: Column) -> Column:
     """The SHA-1 of a payload in base 32, in upper case."""
-    digest = F.sha1(payload.cast("binary"))
-    fives = [F.lpad(F.conv(F.substring(digest, 1 + 5 * i, 5), 16, 32), 4, "0") for i in range(8)]
-    return F.translate(F.upper(F.concat(*fives)), _HEX32, _BASE32)
+    def in_base32(digest: Column) -> Column:
+        fives = [F.lpad(F.conv(F.substring(digest, 1 + 5 * i, 5), 16, 32), 4, "0") for i in range(8)]
+        return F.translate(F.upper(F.concat(*fives)), _HEX32, _BASE32)
+
+    # As an array's element the digest is taken once, not once for each of its eight parts.
+    return F.transform(F.array(F.sha1(payload.cast("binary"))), in_base32)[0]
 
 
 def _record(page: str, url: Column, kind: Column, digest: Column, size: Column, refers_to: Column, payload: Column) -> Column:
