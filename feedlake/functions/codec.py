@@ -24,8 +24,8 @@ def is_json_object(col: Column) -> Column:
     """
     mark = F.xxhash64(col).cast("string")
     elements = F.from_json(F.concat(F.lit("["), col, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
-    whole = (F.size(elements) == 2) & (F.try_element_at(elements, F.lit(2)) == mark)
-    return F.coalesce(whole & col.rlike(r"^\s*\{"), F.lit(False))
+    # All but the first element, up to one too many: the elements are used once, so the text is parsed once.
+    return F.coalesce((F.slice(elements, 2, 2) == F.array(mark)) & col.rlike(r"^\s*\{"), F.lit(False))
 
 
 def json_string(col: Column) -> Column:
