@@ -92,13 +92,17 @@ def put_records_request(stream: Column, records: Column) -> Column:
     return record_json(stream.alias("StreamName"), items.alias("Records"))
 
 
+def key_hash(key: Column) -> Column:
+    """The first 32 bits of ``md5(key)`` as an unsigned number."""
+    return F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
+
+
 def partition_for(key: Column, n: int = DEFAULT_PARTITIONS) -> Column:
-    """Partition in ``0..n-1``: ``floor(h * n / 2^32)`` with ``h`` the first 32 bits of ``md5(key)``.
+    """Partition in ``0..n-1``: ``floor(h * n / 2^32)`` with ``h`` the key's hash.
 
     Equal keys always land in the same partition, on any engine that has md5.
     """
-    h = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("long")
-    return F.floor(h * F.lit(n) / F.lit(2 ** 32)).cast("int")
+    return F.floor(key_hash(key) * F.lit(n) / F.lit(2 ** 32)).cast("int")
 
 
 # ---------------------------------------------------------------- decoding
