@@ -90,6 +90,17 @@ def read_committed(
     return reader.load(folders)
 
 
+def read_version(spark: SparkSession, path: str, schema: T.StructType | str, before: str | None = None) -> DataFrame:
+    """The version with the largest label, or the largest one smaller than ``before``; empty if there is none."""
+    log = _log(spark, path)
+    if log is not None and before is not None:
+        log = log.where(F.col("label") < before)
+    newest = None if log is None else log.orderBy(F.col("label").desc(), F.col("committed_at").desc(), F.col("folder").desc()).first()
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{newest.folder}")
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """The most recently committed version of a replace-style table."""
     return read_committed(spark, path, schema, latest_only=True)
