@@ -101,14 +101,13 @@ def reconcile_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(sent, landed, "stream_name")
 
 
-def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def failed_for_good(receipts: DataFrame) -> DataFrame:
     """Failed sends that no send of the same record to the same target made good at or after them.
 
     Keys are compared only when both are set. Successes are first reduced to
     their latest time per (target, value, key), so no failed send is ever
     paired with every success of a popular record.
     """
-    receipts = _load(spark, tables_dir, "send_receipts")
     # Records are matched on the digest of their text: 32-byte join keys.
     keyed_receipts = receipts.withColumn("_v", text_key(F.col("value")))
     ok = keyed_receipts.where(succeeded(F.col("status")))
@@ -128,6 +127,11 @@ def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def retry_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed sends that no send of the same record to the same target made good at or after them."""
+    return failed_for_good(_load(spark, tables_dir, "send_receipts"))
+
+
 def match_sends(
     records: DataFrame, sends: DataFrame, bucket_seconds: int = 3600
 ) -> DataFrame:

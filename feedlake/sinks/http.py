@@ -159,6 +159,50 @@ def send_to_topic_and_stream(
     return _write_receipts(sent, out_dir)
 
 
+def _send_until_accepted(transport: Transport, max_tries: int, pause: float, concurrency: int):
+    """Send the ``body`` of each row up to ``max_tries`` times, with a receipt for each try."""
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def send(row) -> list[tuple]:
+            to_stream, receipts = row.target.startswith(STREAM_PREFIX), []
+            method, path, content_type = (
+                ("PUT", f"/streams/{row.target}/record", STREAM_CONTENT_TYPE) if to_stream else ("POST", f"/topics/{row.target}", TOPIC_CONTENT_TYPE)
+            )
+            for n in range(max_tries):
+                if n:
+                    time.sleep(pause * 2 ** (n - 1))
+                status, response = _call(transport, method, path, row.body, content_type)
+                status = _record_status(status, response)
+                receipts.append((row.send_id + n, row.target, row.key, row.value, status, response, _now()))
+                if status == 200:
+                    break
+            return receipts
+
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                tries = [receipt for receipts in pool.map(send, pdf.itertuples(index=False)) for receipt in receipts]
+                yield pd.DataFrame(tries, columns=["send_id", "target", "key", "value", "status", "response", "sent_at"]).astype({"status": "Int32"})
+    return fn
+
+
+def send_until_accepted(
+    records: DataFrame, transport: Transport, out_dir: str, first_id: int = 0, max_tries: int = 3, pause: float = 1.0,
+    concurrency: int = DEFAULT_CONCURRENCY,
+) -> DataFrame:
+    """Send each record (``target``, ``key``, ``value``) until it is accepted, at most ``max_tries`` times.
+
+    Targets that start with ``streaming-`` are keyed streams, all others topics. Each try
+    leaves a receipt, numbered from ``first_id`` on. The pause between tries starts at ``pause``
+    seconds and doubles. Values must be JSON objects.
+    """
+    ship_package(records.sparkSession)
+    target, value = F.col("target"), F.col("value")
+    body = F.when(target.startswith(STREAM_PREFIX), keyed_envelope(target, value, F.col("key"))).otherwise(topic_envelope(value))
+    number = F.monotonically_increasing_id() * max_tries + first_id
+    requests = records.select(number.alias("send_id"), "target", "key", "value", body.alias("body"))
+    return _write_receipts(requests.mapInPandas(_send_until_accepted(transport, max_tries, pause, concurrency), RECEIPT_SCHEMA), out_dir)
+
+
 def _send_batches(transport: Transport, max_records: int):
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -156,3 +156,59 @@ def test_source_rows_go_to_both_targets_once(spark, tmp_path):
         *[("streaming-demo-user", i, "streaming-demo-user", 200) for i in (1, 2, 3)],
     ]
     assert [json.loads(r.value) for r in receipts if r.ind == 3] == [record] * 2
+
+
+def _unsteady_transport(folder):
+    """Made-up service that writes down each request, refuses "never" always and "second" at the first try."""
+
+    class Unsteady:
+        def __call__(self, method, path, body, content_type):
+            import os
+            import uuid
+
+            with open(os.path.join(folder, uuid.uuid4().hex), "w") as f:
+                f.write(json.dumps([method, path, json.loads(body)]))
+            if "never" in body:
+                return None, None
+            if "second" in body:
+                try:
+                    os.mkdir(os.path.join(folder, "seen-" + path.replace("/", "-")))
+                    return 200, '{"offsets": [{"partition": null, "offset": null, "error_code": 2}]}'
+                except FileExistsError:
+                    pass
+            return 200, "{}"
+    return Unsteady()
+
+
+def test_failed_records_are_sent_until_accepted(spark):
+    from glob import glob
+
+    from feedlake.plans import delivery, resend
+    from feedlake.schemas import SEND_RECEIPTS
+
+    at = datetime(2024, 2, 6)
+    # Made-up sends: repeated failures, one made good, one that cannot be sent, equal values to two targets.
+    rows = [
+        (1, "demo.pin", None, '{"a": "first"}', 500), (2, "demo.pin", None, '{"a": "first"}', None), (3, "demo.pin", None, '{"a": "second"}', 503),
+        (4, "streaming-demo-pin", "k", '{"a": "first"}', 429), (5, "demo.geo", None, '{"a": "never"}', 500), (6, "demo.geo", None, '{"a": ', 500),
+        (7, "demo.user", None, '{"a": 1}', 500), (8, "demo.user", None, '{"a": 1}', 200), (9, "streaming-demo-pin", None, '{"a": "first"}', 500),
+    ]
+    old = spark.createDataFrame([(i, t, k, v, s, None, at) for i, t, k, v, s in rows], SEND_RECEIPTS)
+    log, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    requests = lambda: sorted((json.load(open(f)) for f in glob(f"{log}/*") if "seen-" not in f), key=str)
+    result = {tuple(r)[:3]: tuple(r)[3:] for r in resend.resend_failed(old, _unsteady_transport(log), out, pause=0).collect()}
+    assert result == {
+        ("demo.pin", None, '{"a": "first"}'): (2, 1, 200), ("demo.pin", None, '{"a": "second"}'): (1, 2, 200),
+        ("streaming-demo-pin", "k", '{"a": "first"}'): (1, 1, 200), ("streaming-demo-pin", None, '{"a": "first"}'): (1, 1, 200),
+        ("demo.geo", None, '{"a": "never"}'): (1, 3, None), ("demo.geo", None, '{"a": '): (1, 0, None),
+    }
+    assert len(requests()) == 8
+    assert ["POST", "/topics/demo.pin", {"records": [{"value": {"a": "first"}}]}] in requests()
+    assert ["PUT", "/streams/streaming-demo-pin/record", {"stream-name": "streaming-demo-pin", "Data": {"a": "first"}, "PartitionKey": "k"}] in requests()
+    new = resend.read_resend_receipts(spark, out)
+    ids = [r.send_id for r in new.collect()]
+    assert len(set(ids)) == len(ids) == 8 and min(ids) > 9
+    assert {r.value for r in delivery.failed_for_good(old.unionByName(new)).collect()} == {'{"a": "never"}', '{"a": '}
+    again = resend.resend_failed(old, _unsteady_transport(log), out, max_tries=1, pause=0).collect()
+    assert sorted((r.value, r.failed_sends, r.tries) for r in again) == [('{"a": ', 1, 0), ('{"a": "never"}', 4, 1)]
+    assert len(requests()) == 9
