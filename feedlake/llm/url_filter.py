@@ -1,6 +1,6 @@
 """URL filtering: host and path rules first, then a list of unwanted URLs.
 
-The list may be far larger than memory. A blocked Bloom filter of fixed size goes
+The list may be far larger than memory. A blocked Bloom filter of bounded size goes
 to every task and lets only possible hits through to an exact join with the list.
 """
 
@@ -16,7 +16,8 @@ _AFTER_SCHEME = r"(?s)^.*?://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
 #: Odd 31-bit multipliers that pick one bit in each of a block's eight words.
 _SALTS = [(0x9E3779B97F4A7C15 * (i + 1) >> 20) % (1 << 31) | 1 for i in range(8)]
-MAX_BLOCKS = 1 << 15
+#: The largest filter takes about 200 MB in each executor. With 50 million listed URLs it lets one unlisted page in 100 through.
+MAX_BLOCKS = 1 << 21
 
 
 class Rule(NamedTuple):
@@ -82,6 +83,14 @@ def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     return keys.groupBy(_block(F.col("key"), blocks).alias("filter_block")).agg(*words)
 
 
+def may_hold(key: Column) -> Column:
+    """Whether the filter block joined to a row has all bits of its key."""
+    found = F.col("word0").isNotNull()
+    for i, bit in enumerate(_bits(key)):
+        found = found & (F.call_function("shiftright", F.col(f"word{i}"), bit).bitwiseAND(1) == 1)
+    return found
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Allow or block every page by its URL: id, ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -93,9 +102,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], id_col: s
     Null and repeated URLs in the list change nothing; repeated pages are judged
     one by one. Other columns are ignored.
 
-    The filter holds at most ``MAX_BLOCKS`` rows of eight words, whatever the
-    length of the list, and is the only thing that is broadcast. A longer list lets
-    more pages through to the exact join, which alone decides.
+    The filter grows with the list up to ``MAX_BLOCKS`` rows of eight words, and is the
+    only thing that is broadcast. A list of more than 50 million URLs lets more pages
+    through to the exact join, which alone decides.
     """
     canonical = listed.select(canonical_url(F.col("url")).alias("canonical")).where("canonical is not null").distinct()
     size = canonical.count()
@@ -107,9 +116,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule], id_col: s
         F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"), canonical_url(url).alias("canonical")
     ).withColumn("rule_at", matching_rule(F.col("host"), F.col("path"), rules))
     key = F.xxhash64("canonical")
-    passes = F.col("canonical").isNotNull() & F.col("rule_at").isNull() & F.col("word0").isNotNull()
-    for i, bit in enumerate(_bits(key)):
-        passes = passes & (F.call_function("shiftright", F.col(f"word{i}"), bit).bitwiseAND(1) == 1)
+    passes = F.col("canonical").isNotNull() & F.col("rule_at").isNull() & may_hold(key)
     sifted = (
         found.withColumn("filter_block", _block(key, blocks))
         .join(F.broadcast(sieve), "filter_block", "left")

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from feedlake.llm import warc
+from feedlake.llm import url_filter, warc
 from feedlake.llm.url_filter import Rule, canonical_url, judge_urls
 
 RECORD = warc.MAGIC + "WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
@@ -108,3 +108,14 @@ def test_long_list_matches_an_exact_join(spark):
     keys = dict(pages.select("page_id", canonical_url(pages.url)).collect())
     for r in judge_urls(pages, listed, []).collect():
         assert (r.verdict == "block") == (keys[r.page_id] in wanted)
+
+
+def test_a_full_filter_still_filters(spark):
+    """As many keys for each block as 50 million URLs have in the largest filter."""
+    blocks = 1000
+    keys = lambda first, n: spark.range(first, first + n).selectExpr("xxhash64(id) as key")
+    sieve = url_filter.bloom_filter(keys(0, 24 * blocks), blocks)
+    rows = lambda df: df.withColumn("filter_block", url_filter._block(df.key, blocks)).join(sieve, "filter_block", "left")
+    passed = lambda df: rows(df).where(url_filter.may_hold(df.key)).count()
+    assert passed(keys(0, 24 * blocks)) == 24 * blocks
+    assert passed(keys(10**9, 100_000)) < 2000
