@@ -212,3 +212,16 @@ def test_failed_records_are_sent_until_accepted(spark):
     again = resend.resend_failed(old, _unsteady_transport(log), out, max_tries=1, pause=0).collect()
     assert sorted((r.value, r.failed_sends, r.tries) for r in again) == [('{"a": ', 1, 0), ('{"a": "never"}', 4, 1)]
     assert len(requests()) == 9
+
+
+def test_rows_of_one_file_are_sent_by_several_tasks(spark, tmp_path):
+    def accept(method, path, body, content_type):
+        return 200, "{}"
+
+    rows = [(i, "Ann", None, 30, datetime(2020, 1, 1)) for i in range(200)]  # made-up users
+    spark.createDataFrame(rows, TABLES["user_source"]).coalesce(1).write.parquet(f"{tmp_path}/users")
+    jobs.send_source_rows(spark, {"user": f"{tmp_path}/users"}, accept, f"{tmp_path}/receipts", f"{tmp_path}/ckpt", timeout=300)
+    receipts = jobs.read_receipts(spark, f"{tmp_path}/receipts").selectExpr("send_id", "target", "ind", "_metadata.file_path AS file").collect()
+    assert sorted((r.target, r.ind) for r in receipts) == sorted((t, i) for t in ("demo.user", "streaming-demo-user") for i in range(200))
+    assert len({r.send_id for r in receipts}) == 400
+    assert len({r.file for r in receipts if r.target == "demo.user"}) > 1
