sync_source_changes: read each source row and archived record once

Symptom: Comparing the source tables with the archive took 1644 CPU seconds per GB of input.
Evidence: The plan wrote every source row as JSON and took its digest twice, once to find changed rows and once to join their messages back. A filter on the archived id was moved below the aggregate and parsed every archived text a second time.
Fix: Join the messages with the latest archived digests directly, and take the archived id out of the aggregated record, so that no filter moves below it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 360 s, shuffle 0.79 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.55 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 3193 -> 1089 s, shuffle 4.72 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.28 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 193 -> 218 MB; with hot keys, at 1 GB of input CPU 732 -> 343 s, shuffle 0.80 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -47,20 +47,21 @@ def latest_digests(messages: DataFrame, entity: str, prefix: str = A.DEFAULT_PRE
     id_field = ID_FIELDS[entity]
     records = A.read_topic(messages, A.topic_name(entity, prefix)).select(
         F.when(is_json_object(F.col("value")), A.record_parse(entity, only=[id_field]).getField(id_field)).alias("ind"),
-        F.struct("arrival_ts", "file_path", record_digest(F.col("value")).alias("digest")).alias("record"),
+        "arrival_ts", "file_path", record_digest(F.col("value")).alias("digest"),
     )
-    return records.groupBy("ind").agg(F.max("record").alias("record")).where("ind is not null").select("ind", F.col("record.digest").alias("archived"))
+    latest = records.groupBy("ind").agg(F.max(F.struct("arrival_ts", "file_path", "digest", F.col("ind").alias("id"))).alias("record"))
+    # The id comes out of the record: Spark would move a filter on the grouping column down to the scan and parse every text twice.
+    return latest.select(F.col("record.id").alias("ind"), F.col("record.digest").alias("archived")).where("ind is not null")
 
 
 def source_changes(source: DataFrame, messages: DataFrame, entity: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:
     """Messages for the source rows that the archive lacks or holds in another form: (topic, ind, change, value)."""
-    rows = to_messages(source, A.topic_name(entity, prefix), id_col=ID_FIELDS[entity]).drop("key").withColumn("digest", record_digest(F.col("value")))
-    compared = rows.select("ind", "digest").distinct().join(latest_digests(messages, entity, prefix), "ind", "left")
-    changed = compared.where("archived is null or archived <> digest").select(
-        "ind", "digest", F.when(F.col("archived").isNull(), "missing").otherwise("changed").alias("change")
-    )
-    # The records themselves are joined only now, so that unchanged ones need no shuffle when changes are few.
-    return rows.join(changed, ["ind", "digest"]).select("topic", "ind", "change", "value")
+    rows = to_messages(source, A.topic_name(entity, prefix), id_col=ID_FIELDS[entity]).drop("key").where("ind is not null")
+    compared = rows.withColumn("digest", record_digest(F.col("value"))).join(latest_digests(messages, entity, prefix), "ind", "left")
+    # One condition on both sides of the join: Spark would move one on the digest alone below it and take every digest twice.
+    differs = F.coalesce(F.col("archived") != F.col("digest"), F.col("digest").isNotNull())
+    change = F.when(F.col("archived").isNull(), "missing").otherwise("changed")
+    return compared.where(differs).select("topic", "ind", change.alias("change"), "value")
 
 
 def sync_source_changes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

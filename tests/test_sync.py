@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.plans.sync import record_digest, source_changes, sync_source_changes
 from feedlake.schemas import TABLES
+from feedlake.tables import load
 from table_checks import duck
 
 ID = {"pin": "index", "geo": "ind", "user": "ind"}
@@ -44,6 +45,22 @@ def test_only_the_latest_record_of_an_id_counts(spark):
     assert sorted((r.ind, r.change) for r in got) == [(2, "changed"), (4, "missing")]
 
 
+def test_rows_without_id_and_repeated_rows(spark):
+    """Made-up users: rows without an id give nothing, and each copy of a changed row gives a message."""
+    source = spark.createDataFrame([(None, "A", "B", 30, None)] * 2 + [(1, "A", "B", 30, None)] * 2 + [(1, "A", "B", 31, None), (2, None, None, None, None)], TABLES["user_source"])
+    record = json.dumps({"ind": 1, "first_name": "A", "last_name": "B", "age": 31, "date_joined": None})
+    values = [record, None, "", '{"ind": null}', '{"ind": "2"}']
+    archived = [(f"{n}.json", "demo.user", 0, n, None, value, datetime(2024, 2, 6)) for n, value in enumerate(values)]
+    got = source_changes(source, spark.createDataFrame(archived, TABLES["topic_messages"]), "user").collect()
+    assert sorted((r.ind, r.change, json.loads(r.value)["age"]) for r in got) == [(1, "changed", 30), (1, "changed", 30), (2, "missing", None)]
+
+
+def test_each_text_is_read_once(spark, small_dir):
+    """Reading JSON is most of the work, so no filter or join may repeat it."""
+    plan = source_changes(load(spark, small_dir, "user_source"), load(spark, small_dir, "topic_messages"), "user")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 4  # a digest on each side, the object check and the archived record's id
+
+
 def expected_changes(tables_dir):
     """The same comparison with Python's own JSON reader."""
     con, out = duck(tables_dir), {}
