sync_source_changes: tell most JSON values apart by their text

Symptom: With one digest per record, comparing source and archive still took 817 CPU seconds per GB of input, most of it for the digests.
Evidence: To learn its type, each field's schema was derived as text and searched with a pattern up to three times, and each number was read up to four times.
Fix: Write each value as JSON once, which already shows its type. Only numbers that can be written in several ways are read as numbers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 930 -> 360 s, shuffle 0.79 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.55 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 3193 -> 1089 s, shuffle 4.72 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 3.28 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 193 -> 218 MB; with hot keys, at 1 GB of input CPU 732 -> 343 s, shuffle 0.80 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.57 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -14,19 +14,25 @@ from feedlake.sources import archive as A
 from feedlake.tables import load
 
 _LARGEST_WHOLE = 1e37
+_SHORT_INTEGER = "^-?[0-9]{1,18}$"
 
 
-def _meaning(value: Column) -> Column:
-    """A JSON value as (kind, text): equal for equal values, however a number is written."""
-    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+def _may_vary(text: Column) -> Column:
+    """Whether a JSON text can be a number that has other texts too, such as 0.5 and 5E-1.
+
+    Of all JSON values only numbers start with a minus or a digit, except that infinite ones are written in quotes.
+    """
+    starts_as_number = (text >= "-") & (text < ":")
+    return (starts_as_number & ~text.rlike(_SHORT_INTEGER)) | text.isin('"Infinity"', '"-Infinity"')
+
+
+def _number(value: Column) -> Column:
+    """The text of a number, equal for equal values; NULL for other JSON values."""
     number = F.try_variant_get(value, "$", "double")
     whole = F.try_variant_get(value, "$", "decimal(38,0)").cast("string")
     is_whole = (number == F.floor(number)) & (F.abs(number) < _LARGEST_WHOLE)
-    is_number = kind.isin("BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
-    return F.struct(
-        F.when(is_number, "NUMBER").otherwise(kind).alias("kind"),
-        F.when(is_number, F.when(is_whole, whole).otherwise(number.cast("string"))).otherwise(F.to_json(value)).alias("text"),
-    )
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number, F.when(is_whole, whole).otherwise(number.cast("string")))
 
 
 def record_digest(value: Column) -> Column:
@@ -35,8 +41,12 @@ def record_digest(value: Column) -> Column:
     Text counts exactly, and so do the names and types of all fields.
     """
     fields = F.map_entries(F.from_json(value, "map<string, variant>", STRICT_JSON))
-    named = F.transform(fields, lambda f: F.struct(f["key"].alias("name"), _meaning(f["value"]).alias("value")))
-    return F.unhex(F.sha2(F.to_json(F.array_sort(named)), 256))
+    # The JSON text of a value tells its type; only few numbers need a closer look.
+    written = F.transform(fields, lambda f: F.struct(f["key"].alias("name"), F.to_json(f["value"]).alias("text"), f["value"].alias("value")))
+    named = F.transform(written, lambda f: F.struct(
+        f["name"].alias("name"), F.when(_may_vary(f["text"]), F.coalesce(_number(f["value"]), f["text"])).otherwise(f["text"]).alias("text")
+    ))
+    return F.unhex(F.sha2(F.to_json(F.sort_array(named)), 256))
 
 
 def latest_digests(messages: DataFrame, entity: str, prefix: str = A.DEFAULT_PREFIX) -> DataFrame:

@@ -27,12 +27,23 @@ ID = {"pin": "index", "geo": "ind", "user": "ind"}
     ('{"a":"x"}', '{"a":"X"}', False),
     ('{"a":1,"b":2}', '{"a":2,"b":1}', False),
     ('{"a":true}', '{"a":1}', False),
+    ('{"a":-0.5}', '{"a":-5e-1}', True),
+    ('{"a":1.5}', '{"a":"1.5"}', False),
+    ('{"a":1e999}', '{"a":"Infinity"}', False),
+    ('{"a":-1e999}', '{"a":-2e999}', True),
+    ('{"a":1,"a":2}', '{"a":2}', False),
 ])
 def test_records_are_compared_by_meaning(spark, a, b, same):
     row = spark.createDataFrame([(a, b)], "a string, b string").select(record_digest(F.col("a")) == record_digest(F.col("b"))).first()
     assert row[0] is same
 
 
+def test_the_type_of_a_value_is_looked_up_in_one_place(spark):
+    """Looking it up builds and parses a schema text, so only numbers with several forms get there."""
+    plan = spark.range(1).select(record_digest(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant") == 1
+
+
 def test_only_the_latest_record_of_an_id_counts(spark):
     """Made-up users: one archived as it is, one outdated, one whose outdated record came earlier, one never archived."""
     source = spark.createDataFrame([(i, "A", "B", 30, None) for i in range(1, 5)], TABLES["user_source"])
