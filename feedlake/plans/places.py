nearby_posts: compare and sort only posts that can be among the nearest

Symptom: On 791,900 posts at different places, with 6 tasks in 3 GB, the query spilled 1607 MB to disk.
Evidence: Nearly all of it came from one stage. Each place was paired with all posts of 27 cells within the radius, and the pairs were sorted to keep the nearest 10.
Fix: First find how far a place's k-th nearest post in its own cell is. Look only into cells that close, and drop farther posts before the sort.
Effect: at 1 GB of input CPU 478 -> 433 s, shuffle 2.44 -> 2.24 GB, spill 0.05 -> 0.00 GB, read 0.22 -> 0.31 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 822 -> 453 MB; at 6 GB of input CPU 3347 -> 1496 s, shuffle 17.73 -> 11.96 GB, spill 26.24 -> 0.07 GB, read 1.32 -> 1.87 GB, longest task 46 -> 16 s, peak JVM execution memory of a task 2449 -> 898 MB; with hot keys, at 1 GB of input CPU 459 -> 402 s, shuffle 2.44 -> 2.24 GB, spill 0.05 -> 0.00 GB, read 0.22 -> 0.31 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 822 -> 453 MB.

@@ -16,6 +16,8 @@ DEFAULT_NEIGHBOURS = 10
 # Edge of the smallest grid cells.
 SMALLEST_CELL_KM = 1e-3
 _SPOT = ["latitude", "longitude"]
+# Limits are taken this much too large, so that rounding leaves nobody out.
+_SLACK = 1.001
 
 
 def distance_km(a: tuple[Column, Column], b: tuple[Column, Column]) -> Column:
@@ -50,7 +52,8 @@ def nearest_posts(posts: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, k: int
     looks into its own cell and those around it, on the finest level that is sure to
     hold its ``k`` nearest posts; the coarsest has the radius as its edge. So the number of
     comparisons grows with the number of posts, not with its square, in crowded
-    places too. Of posts at one spot only the ``k + 1`` smallest ids are compared, and all
+    places too. How far the nearest in its own cell are limits which cells and posts a place has
+    to look at. Of posts at one spot only the ``k + 1`` smallest ids are compared, and all
     posts there share the result.
     """
     if radius_km < 0 or k < 1:
@@ -81,17 +84,45 @@ def nearest_posts(posts: DataFrame, radius_km: float = DEFAULT_RADIUS_KM, k: int
     levels = F.explode(F.sequence(F.lit(1), F.lit(finest))) if finest else F.explode(F.array().cast("array<int>"))
     crowded = points.withColumn("level", levels).select("level", *_cells(F.col("level"))).groupBy(*cell).count().where(F.col("count") > k)
     depth = spots.withColumn("level", levels).select(*_SPOT, "level", *_cells(F.col("level"))).join(crowded, cell).groupBy(*_SPOT).agg(F.max("level").alias("deepest"))
-    spots = stored(spots.join(depth, _SPOT, "left").withColumn("level", F.coalesce(F.col("deepest") - 1, F.lit(0))).drop("deepest"), "spots")
+    points = stored(points.join(depth, _SPOT, "left"), "points-by-depth")
+
+    # A place finds its k nearest no farther away than the k-th of its own cell's posts. Posts more than one
+    # level deeper than the place are not compared, nor those of the finest level: there can be very many in a cell.
+    home = ["deepest", *cell[1:]]
+    measured = points.where(F.col("deepest") < finest)
+    at_home = lambda df: df.select("deepest", *_cells(F.col("deepest")), *_SPOT, *"xyz")
+    peers = at_home(measured.withColumn("deepest", F.explode(F.array("deepest", F.col("deepest") - 1))))
+    places = at_home(measured).distinct().toDF(*home, *[f"from_{c}" for c in [*_SPOT, *"xyz"]])
+    line = F.sqrt(sum(F.pow(F.col(axis) - F.col(f"from_{axis}"), 2) for axis in "xyz"))
+    by_line = Window.partitionBy(*home, "from_latitude", "from_longitude").orderBy("line")
+    kth = places.join(peers, home).select(*home, "from_latitude", "from_longitude", line.alias("line")).withColumn(
+        "place", F.row_number().over(by_line)
+    ).where(F.col("place") == k + 1).select(F.col("from_latitude").alias("latitude"), F.col("from_longitude").alias("longitude"), "line")
+    diagonal = math.sqrt(3) * F.pow(F.lit(2.0), -F.col("deepest"))
+    within = F.least(F.coalesce("line", diagonal, F.lit(1.0)), F.lit(1.0)) * _SLACK + SAME_PLACE_KM / EARTH_RADIUS_KM / edge
+    spots = stored(points.select(*_SPOT, "x", "y", "z", "deepest").distinct().join(kth, _SPOT, "left").select(
+        *_SPOT, "x", "y", "z", F.coalesce(F.col("deepest") - 1, F.lit(0)).alias("level"), within.alias("within")
+    ), "spots")
 
     # At most one value for each level.
     used = sorted(r.level for r in spots.select("level").distinct().collect())
     around = F.array(*[F.lit(n) for n in (-1, 0, 1)])
-    seekers = spots.select(*[F.col(c).alias(f"from_{c}") for c in _SPOT], "level", *_cells(F.col("level")))
+    level = F.col("level")
+    within_km = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.col("within") * edge / 2, F.lit(1.0)))
+    seekers = spots.select(
+        *[F.col(c).alias(f"from_{c}") for c in _SPOT], F.least(within_km, F.lit(float(radius_km))).alias("within_km"),
+        "level", F.pow(F.col("within") * F.pow(F.lit(2.0), level), 2).alias("reach"), "x", "y", "z", *_cells(level),
+    ).withColumn("away", F.lit(0.0))
     for axis in "xyz":
-        seekers = seekers.withColumn("step", F.explode(around)).withColumn(f"cell_{axis}", F.col(f"cell_{axis}") + F.col("step")).drop("step")
+        # "away" is the squared way to the nearest corner, edge or side of the cell; cells out of reach are left out.
+        at, start = F.col(axis) * F.pow(F.lit(2.0), level), F.col(f"cell_{axis}")
+        seekers = seekers.withColumn("step", F.explode(around)).withColumn("away", F.col("away") + F.pow(
+            F.greatest(start + F.col("step") - at, at - start - F.col("step") - 1, F.lit(0.0)), 2
+        )).withColumn(f"cell_{axis}", start + F.col("step")).where(F.col("away") <= F.col("reach"))
+    seekers = seekers.select("from_latitude", "from_longitude", "within_km", *cell)
     found = points.withColumn("level", F.explode(F.array(*[F.lit(n) for n in used]).cast("array<int>"))).select("ind", *_SPOT, "level", *_cells(F.col("level")))
     way = distance_km((F.col("from_latitude"), F.col("from_longitude")), (F.col("latitude"), F.col("longitude")))
-    pairs = seekers.join(found, cell).select("from_latitude", "from_longitude", "ind", way.alias("distance_km")).where(F.col("distance_km") <= radius_km)
+    pairs = seekers.join(found, cell).where(way <= F.col("within_km")).select("from_latitude", "from_longitude", "ind", way.alias("distance_km"))
     nearest = Window.partitionBy("from_latitude", "from_longitude").orderBy("distance_km", "ind")
     lists = pairs.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= k + 1).groupBy("from_latitude", "from_longitude").agg(
         F.array_sort(F.collect_list(F.struct("distance_km", F.col("ind").alias("neighbour_ind")))).alias("near")

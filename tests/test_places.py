@@ -61,6 +61,19 @@ def test_missing_and_impossible_places(spark):
     assert places.nearest_posts(spark.createDataFrame([], SCHEMA)).collect() == []
 
 
+def test_posts_within_a_millimetre_count_as_one_place(spark):
+    """Ids decide there, also when the k nearest by coordinates are others."""
+    rows = [(100 + i, 10.0, 20.0) for i in range(6)] + [(i, 10.0 + i * 1e-9, 20.0) for i in range(1, 6)] + [(50 + i, 10.0 + i * 1e-5, 20.0) for i in range(1, 6)]
+    check(places.nearest_posts(spark.createDataFrame(rows, SCHEMA), 100, 3), rows, 100, 3)
+
+
+def test_far_posts_are_left_out_before_sorting(spark):
+    """In crowded places most posts within the radius are farther than the nearest can be."""
+    df = places.nearest_posts(spark.createDataFrame(crowded_globe(), SCHEMA))
+    joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert any("cell_x" in line and "within_km" in line for line in joins)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_nearby_posts_of_the_source_table(spark, scale):
     rows = duck(data_dir(scale)).execute("SELECT ind, latitude, longitude FROM geo_source").fetchall()
