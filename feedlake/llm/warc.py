@@ -67,7 +67,9 @@ def write_archive(
         F.col(id_col).cast("long").alias("page"), F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col), F.lit("")).alias("payload"),
     ).withColumn("digest", payload_digest(F.col("payload"))).withColumn("key", F.coalesce(F.col("page").cast("string"), F.lit("")))
-    digests = rows.select("page", "key", "digest", F.octet_length("payload").alias("size"))
+    # Kept, because finding the revisits reads the digests twice, and each time Spark would take them from the payloads again.
+    space = Workspace(pages.sparkSession, "archive-writer")
+    digests = space.keep(rows.select("page", "key", "digest", F.octet_length("payload").alias("size")), "digests")
     shared = (
         digests.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
         .agg(F.min("page").alias("original"), F.count("*").alias("n")).where("original is not null and n > 1")
